@@ -105,13 +105,27 @@ def header_check_files(station_files: DataFrame, file_lines: DataFrame) -> DataF
     )
 
 
-def _candidate_lines(station_files: DataFrame, file_lines: DataFrame) -> DataFrame:
-    """Served, non-blank, non-header lines with the carriage return removed as ``text``."""
-    return (
-        served_lines(station_files, spread(file_lines, "file_id", "line_no"))
-        .where(~is_blank("line") & ~is_header_line("line"))
-        .withColumn("text", strip_carriage_return("line"))
+def parse_report_lines(lines: DataFrame, keys: list[str], *, keep_raw: bool = False) -> DataFrame:
+    """Parse report lines identified by ``keys`` into identity and raw hourly texts.
+
+    Blank lines, embedded header lines and malformed lines (more than 125
+    fields, or an unclosed quote as in a cut last line) are left out; the
+    latter are listed by :func:`stratus.operators.quality.quarantine_bad_lines`.
+    Fields are untrimmed texts, empty text as NULL.
+    """
+    ddl = ", ".join(f"`{c}` STRING" for c in LCD_COLUMNS[:PARSE_WIDTH])
+    text = strip_carriage_return("line")
+    parsed = (
+        lines.where(~is_blank("line") & ~is_header_line("line"))
+        .where(~is_malformed(text))
+        .select(*keys, "line", parse_lcd(text, ddl).alias("f"))
     )
+    cols = [F.col(k) for k in keys]
+    if keep_raw:
+        cols.append(F.col("line"))
+    cols += [F.col("f")[src].alias(dst) for src, dst in IDENTITY_FIELDS.items()]
+    cols += [F.col("f")[c].alias(c) for c in HOURLY_COLUMNS]
+    return parsed.select(*cols)
 
 
 def station_lines(
@@ -122,27 +136,32 @@ def station_lines(
 ) -> DataFrame:
     """Parsed report lines of served files, one row per distinct ``(file_id, line_no)``.
 
-    Blank lines, embedded header lines and malformed lines (more than 125
-    fields, or an unclosed quote as in a cut last line) are left out; the
-    latter are listed by :func:`stratus.operators.quality.quarantine_bad_lines`.
     Columns: ``file_id, line_no`` (plus the stored ``line`` when ``keep_raw``),
     then the identity texts ``station, date, lat, lon, report_type`` and the
-    sixteen raw ``Hourly*`` texts, untrimmed, empty text as NULL.
+    sixteen raw ``Hourly*`` texts (see :func:`parse_report_lines`).
     """
-    ddl = ", ".join(f"`{c}` STRING" for c in LCD_COLUMNS[:PARSE_WIDTH])
-    parsed = (
-        _candidate_lines(station_files, file_lines)
-        .where(~is_malformed(F.col("text")))
-        .select("file_id", "line_no", "line", parse_lcd(F.col("text"), ddl).alias("f"))
-    )
-    cols = [F.col("file_id"), F.col("line_no")]
-    if keep_raw:
-        cols.append(F.col("line"))
-    cols += [F.col("f")[src].alias(dst) for src, dst in IDENTITY_FIELDS.items()]
-    cols += [F.col("f")[c].alias(c) for c in HOURLY_COLUMNS]
+    lines = served_lines(station_files, spread(file_lines, "file_id", "line_no"))
+    parsed = parse_report_lines(lines, ["file_id", "line_no"], keep_raw=keep_raw)
     # Copies of a line agree in every column, so a plain distinct removes them;
     # unlike dropDuplicates it runs as a hash aggregate with map-side combining.
-    return parsed.select(*cols).distinct()
+    return parsed.distinct()
+
+
+def observation_columns(lines: DataFrame, keys: list[str], measures, raw_measures) -> list[Column]:
+    """Key columns, identity texts, local time and month, typed measures and chosen raw texts."""
+    obs_time = local_time("date")
+    return [
+        *[F.col(k) for k in keys],
+        F.col("station"),
+        F.col("date"),
+        F.col("lat"),
+        F.col("lon"),
+        F.col("report_type"),
+        obs_time.alias("obs_time"),
+        month_label(obs_time).alias("month"),
+        *typed_measures(lines, measures),
+        *[F.col(c) for c in raw_measures],
+    ]
 
 
 def typed_measures(df: DataFrame, measures: tuple[str, ...] | list[str] = HOURLY_COLUMNS) -> list[Column]:
@@ -168,17 +187,4 @@ def clean_observations(
     lines = station_lines(station_files, file_lines).join(
         header_ok_files(station_files, file_lines), "file_id", "left_semi"
     )
-    obs_time = local_time("date")
-    return lines.select(
-        "file_id",
-        "line_no",
-        "station",
-        "date",
-        "lat",
-        "lon",
-        "report_type",
-        obs_time.alias("obs_time"),
-        month_label(obs_time).alias("month"),
-        *typed_measures(lines, measures),
-        *[F.col(c) for c in raw_measures],
-    )
+    return lines.select(*observation_columns(lines, ["file_id", "line_no"], measures, raw_measures))
