@@ -11,9 +11,11 @@ from stratus.schema import LCD_COLUMNS, lcd_ddl
 # values are kept untrimmed.
 CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE"}
 
-# A value that never occurs in station files, used as the NULL marker when
-# probing for a field past the schema, so that an empty extra field still counts.
-_ABSENT = "\u0000"
+# A quoted stretch.  With balanced quotes, removing every stretch leaves exactly
+# the text outside quoted fields (a doubled quote inside a field splits it into
+# adjacent stretches that are removed too), so what remains holds the field
+# separators only.
+_QUOTED_STRETCH = r'"[^"]*"'
 
 
 def quote_count(line: Column) -> Column:
@@ -25,11 +27,14 @@ def has_unclosed_quote(line: Column) -> Column:
     return quote_count(line) % 2 == 1
 
 
+def field_count(line: Column) -> Column:
+    """Number of CSV fields of a line with balanced quotes."""
+    return F.size(F.split(F.regexp_replace(line, _QUOTED_STRETCH, ""), ",", -1))
+
+
 def has_extra_fields(line: Column, width: int = len(LCD_COLUMNS)) -> Column:
     """True when the line holds more than ``width`` CSV fields."""
-    ddl = ", ".join(f"`c{i}` STRING" for i in range(width + 1))
-    probe = F.from_csv(line, ddl, {**CSV_OPTIONS, "nullValue": _ABSENT})
-    return probe[f"c{width}"].isNotNull()
+    return field_count(line) > F.lit(width)
 
 
 def is_malformed(line: Column, width: int = len(LCD_COLUMNS)) -> Column:
