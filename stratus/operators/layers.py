@@ -1,14 +1,14 @@
 """Map layers per measure: the data behind a heatmap of location means.
 
 Input is the long ``(field, lat, lon, value)`` table of location means.  The
-scale of a heatmap is per field; the per-field ranges are one row per measure
-(at most sixteen), so they are joined back with an explicit broadcast whose
-size is bounded by the schema, not by the data.
+scale of a heatmap is per field.  A layer has one row per location (bounded
+by the number of sites, not by the number of reports), so the per-field range
+is a window over the field's rows, computed in the same pass as the points.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratus.functions.values import lenient_number
@@ -50,10 +50,11 @@ def heatmap_layer(points: DataFrame) -> DataFrame:
     ``norm`` is ``(value - lo) / (hi - lo)``, and 0 when a field has a single
     distinct value; ``title`` names the layer.
     """
-    ranges = points.groupBy("field").agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
+    per_field = Window.partitionBy("field")
     span = F.col("hi") - F.col("lo")
     return (
-        points.join(F.broadcast(ranges), "field")
+        points.withColumn("lo", F.min("value").over(per_field))
+        .withColumn("hi", F.max("value").over(per_field))
         .select(
             "field", "lat", "lon", "x", "y", "value", "lo", "hi",
             F.when(span == 0, F.lit(0.0)).otherwise((F.col("value") - F.col("lo")) / span).alias("norm"),
