@@ -211,3 +211,9 @@ SELECT DISTINCT t.run_id, CAST(c.position AS INTEGER) AS position, c.column_name
 FROM (SELECT run_id, tok FROM tokens WHERE tok <> '') t, (SELECT c.* FROM cols) c
 WHERE contains(lower(c.column_name), t.tok)
 """
+
+LOCATION_OBSERVATION_ROWS_SQL = _with(
+    "report_rows AS (SELECT lat, lon, date, HourlyDryBulbTemperature AS DryBulbTemperature, "
+    "HourlyWetBulbTemperature AS WetBulbTemperature, HourlyWindSpeed AS WindSpeed FROM obs)\n"
+    "SELECT * FROM report_rows"
+)
