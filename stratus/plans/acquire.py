@@ -338,3 +338,41 @@ def fetch_listing_pages(run_requests: DataFrame, pages: DataFrame) -> DataFrame:
     return runs.join(current, "year").where(F.col("norm").startswith(F.col("folder"))).select(
         "run_id", "year", "page_id", "page_url", "fetched_at", "html"
     )
+
+
+RUN_SCHEMA = (
+    "run_id bigint, requested_at timestamp_ntz, base_url string, year int, num_files int, "
+    "required_fields string, seed bigint, archive_dir string"
+)
+
+
+def acquire(
+    spark: SparkSession,
+    pages: DataFrame,
+    station_files: DataFrame,
+    file_lines: DataFrame,
+    *,
+    base_url: str,
+    year: int,
+    num_files: int,
+    seed: int = 0,
+    archive_dir: str = DEFAULT_ARCHIVE_DIR,
+    publish_root: str,
+) -> DataFrame:
+    """Run the fetch job for one request: validate, sample, fetch, publish ``<archive_dir>/<year>.zip``.
+
+    Returns the per-file outcome; an invalid request raises ``ValueError``
+    naming the failed check.
+    """
+    import datetime as dt
+
+    run = spark.createDataFrame(
+        [(1, dt.datetime.now(), base_url, year, num_files, None, seed, archive_dir)], RUN_SCHEMA
+    )
+    problem = validate_run_requests(run, pages).select("problem").first().problem
+    if problem is not None:
+        raise ValueError(f"run cannot fetch: {problem}")
+    plan = acquisition_plan(run, pages, station_files)
+    manifest = os.path.join(publish_root, "_published")
+    publish_run_archives(plan, file_lines, publish_root).write.mode("overwrite").parquet(manifest)
+    return plan.drop("file_id", "requested_at", "run_id")

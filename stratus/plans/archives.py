@@ -193,3 +193,10 @@ def analyse_archives(
         bad = zips.archive_members(chosen).where((F.col("kind") == "data") & ~F.col("header_ok"))
         bad.write.mode("overwrite").parquet(os.path.join(out_dir, "bad_members"))
     return heat
+
+
+def analyse_archive_folder(
+    spark: SparkSession, folder: str, required_fields: str = DEFAULT_REQUIRED_FIELDS, out_dir: str | None = None
+) -> DataFrame:
+    """The analysis job over the zip archives published under ``folder``."""
+    return analyse_archives(read_archive_folder(spark, folder), required_fields, out_dir)
