@@ -109,10 +109,13 @@ def flagged_value_census(lines: DataFrame) -> DataFrame:
             F.array(*[F.struct(F.lit(field_name(c)).alias("field"), F.col(c).alias("text")) for c in HOURLY_COLUMNS])
         )
     ).withColumn("kind", flag_kind(F.col("text")))
-    return (
-        long.where(F.col("kind").isNotNull())
-        .groupBy("field", "kind")
-        .agg(F.count(F.lit(1)).alias("n"), F.count_distinct("text").alias("n_distinct"))
+    # Count per distinct text first (partially aggregated, few distinct flag
+    # texts), then roll up per kind: no expand of the sixteen-fold rows.
+    per_text = long.where(F.col("kind").isNotNull()).groupBy("field", "kind", "text").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    return per_text.groupBy("field", "kind").agg(
+        F.sum("n").alias("n"), F.count("text").alias("n_distinct")
     )
 
 

@@ -116,3 +116,20 @@ def csv_observations(raw: DataFrame, measures=HOURLY_COLUMNS) -> DataFrame:
         obs_time.alias("obs_time"), month_label(obs_time).alias("month"),
         *typed_measures(base, measures),
     )
+
+
+def fetch_index_pages(years: DataFrame, base_url: str, page: str = "", **options) -> DataFrame:
+    """Fetch the listing page ``<base>/<year>/<page>`` of each year into a page table.
+
+    Returns ``page_id, year, page_url, fetched_at, html`` plus ``status`` and
+    ``error``; a failed fetch keeps its row with NULL html.
+    """
+    base = F.regexp_replace(F.lit(base_url), "/+$", "")
+    urls = years.select(
+        "year", F.concat(base, F.lit("/"), F.col("year").cast("string"), F.lit("/"), F.lit(page)).alias("url")
+    ).distinct()
+    fetched = fetch_urls(urls.withColumn("file_name", F.lit(page or "index")), **options)
+    return urls.join(fetched, "url").select(
+        F.xxhash64("url").alias("page_id"), "year", F.col("url").alias("page_url"),
+        F.localtimestamp().alias("fetched_at"), F.col("content").cast("string").alias("html"), "status", "error",
+    )

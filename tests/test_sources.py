@@ -25,6 +25,17 @@ def test_fetch_file_addresses(spark, tmp_path):
     assert got[None].error == "bad file name"
 
 
+def test_fetch_index_pages(spark, tmp_path):
+    (tmp_path / "2002").mkdir()
+    (tmp_path / "2002" / "index.html").write_text('<a href="001.csv">x</a>')
+    years = spark.createDataFrame([(2002,), (2003,)], "year int")
+    pages = {r.year: r for r in fetch.fetch_index_pages(years, f"file://{tmp_path}/", "index.html").collect()}
+    assert pages[2002].html == '<a href="001.csv">x</a>' and pages[2002].page_url.endswith("/2002/index.html")
+    assert pages[2003].html is None and pages[2003].error
+    links = listings.listing_page_links(fetch.fetch_index_pages(years, f"file://{tmp_path}", "index.html"))
+    assert [r.href for r in links.collect()] == ["001.csv"]
+
+
 def test_saved_pages_give_links(spark, tmp_path):
     (tmp_path / "2002.html").write_text('<a href="001.csv">x</a><A HREF=\'002.csv\'>y</A>')
     pages = fetch.read_saved_pages(spark, str(tmp_path))
