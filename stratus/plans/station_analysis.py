@@ -19,14 +19,20 @@ from stratus.sources.tables import Tables
 DEFAULT_RAW_MEASURES = resolve_measures(DEFAULT_REQUIRED_FIELDS)
 
 
+# Identity texts needed by location-and-month summaries.
+SITE_MONTH = ("date", "lat", "lon")
+
+
 def observations(
     spark: SparkSession,
     data_dir: str,
     measures: tuple[str, ...] | list[str] = HOURLY_COLUMNS,
     raw_measures: tuple[str, ...] | list[str] = (),
+    identity: tuple[str, ...] = tuple(sl.IDENTITY_FIELDS.values()),
 ) -> DataFrame:
+    """Clean observation rows carrying only the identity texts and measures a job reads."""
     t = Tables(spark, data_dir)
-    return sl.clean_observations(t.station_files, t.file_lines, measures, raw_measures=raw_measures)
+    return sl.clean_observations(t.station_files, t.file_lines, measures, raw_measures=raw_measures, identity=identity)
 
 
 def clean_observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +51,7 @@ def monthly_averages(
 ) -> DataFrame:
     """Mean of each selected measure per location text and month."""
     measures = resolve_measures(required_fields)
-    obs = observations(spark, data_dir, measures)
+    obs = observations(spark, data_dir, measures, identity=SITE_MONTH)
     return climate.monthly_averages(obs, [field_name(c) for c in measures])
 
 
@@ -70,13 +76,13 @@ def location_means(
 
 def location_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every report per location as one sorted list of date and raw default-measure texts."""
-    obs = observations(spark, data_dir, measures=(), raw_measures=DEFAULT_RAW_MEASURES)
+    obs = observations(spark, data_dir, measures=(), raw_measures=DEFAULT_RAW_MEASURES, identity=SITE_MONTH)
     return climate.location_observations(obs, DEFAULT_RAW_MEASURES)
 
 
 def location_observation_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long form of :func:`location_observations`: one row per report, no per-location list."""
-    obs = observations(spark, data_dir, measures=(), raw_measures=DEFAULT_RAW_MEASURES)
+    obs = observations(spark, data_dir, measures=(), raw_measures=DEFAULT_RAW_MEASURES, identity=SITE_MONTH)
     return climate.location_observation_rows(obs, DEFAULT_RAW_MEASURES)
 
 
@@ -108,14 +114,14 @@ def heatmap_layer(
 def measure_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reports per location and month, and how many carry each default measure."""
     measures = resolve_measures(DEFAULT_REQUIRED_FIELDS)
-    obs = observations(spark, data_dir, measures)
+    obs = observations(spark, data_dir, measures, identity=(*SITE_MONTH, "station"))
     counts = dict(zip(("n_dry", "n_wet", "n_wind"), [field_name(c) for c in measures]))
     return climate.measure_completeness(obs, counts)
 
 
 def monthly_station_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reports, stations and locations per calendar month."""
-    return climate.monthly_station_counts(observations(spark, data_dir, measures=()))
+    return climate.monthly_station_counts(observations(spark, data_dir, measures=(), identity=(*SITE_MONTH, "station")))
 
 
 def station_lines(spark: SparkSession, data_dir: str) -> DataFrame:

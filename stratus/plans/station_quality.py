@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stratus.operators import quality
-from stratus.plans.station_analysis import observations
+from stratus.plans.station_analysis import SITE_MONTH, observations
 from stratus.schema import DEFAULT_REQUIRED_FIELDS, resolve_measures
 from stratus.sources import station_lines as sl
 from stratus.sources.tables import Tables
@@ -25,13 +25,14 @@ def redelivered_line_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_observation_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report texts repeated at several positions of one file."""
     t = Tables(spark, data_dir)
-    return quality.duplicate_observation_lines(sl.station_lines(t.station_files, t.file_lines, keep_raw=True))
+    lines = sl.station_lines(t.station_files, t.file_lines, keep_raw=True, identity=(), hourly=())
+    return quality.duplicate_observation_lines(lines)
 
 
 def flagged_value_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure texts that read as missing, per measure and kind of flag."""
     t = Tables(spark, data_dir)
-    lines = sl.station_lines(t.station_files, t.file_lines).join(
+    lines = sl.station_lines(t.station_files, t.file_lines, identity=()).join(
         sl.header_ok_files(t.station_files, t.file_lines), "file_id", "left_semi"
     )
     return quality.flagged_value_census(lines)
@@ -39,13 +40,14 @@ def flagged_value_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_file_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file: station, year folder, report span and measure shares."""
-    obs = observations(spark, data_dir, resolve_measures(DEFAULT_REQUIRED_FIELDS))
+    obs = observations(spark, data_dir, resolve_measures(DEFAULT_REQUIRED_FIELDS), identity=("date", "station"))
     return quality.station_file_coverage(obs, Tables(spark, data_dir).station_files)
 
 
 def late_observation_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reports out of time order in their file or dated outside its year folder."""
-    return quality.late_observation_lines(observations(spark, data_dir, ()), Tables(spark, data_dir).station_files)
+    obs = observations(spark, data_dir, (), identity=("date",))
+    return quality.late_observation_lines(obs, Tables(spark, data_dir).station_files)
 
 
 def mirror_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,9 +58,9 @@ def mirror_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def colocated_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Location texts shared by several stations."""
-    return quality.colocated_stations(observations(spark, data_dir, ()))
+    return quality.colocated_stations(observations(spark, data_dir, (), identity=(*SITE_MONTH, "station")))
 
 
 def coordinate_text_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numeric sites written in several coordinate text forms."""
-    return quality.coordinate_text_variants(observations(spark, data_dir, ()))
+    return quality.coordinate_text_variants(observations(spark, data_dir, (), identity=SITE_MONTH))

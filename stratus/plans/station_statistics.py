@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stratus.operators import climate, statistics
 from stratus.plans import acquire
-from stratus.plans.station_analysis import monthly_averages, observations
+from stratus.plans.station_analysis import SITE_MONTH, monthly_averages, observations
 from stratus.schema import DEFAULT_REQUIRED_FIELDS, HOURLY_COLUMNS, field_name, resolve_measures
 from stratus.session import work_dir
 from stratus.sources import station_lines as sl
@@ -21,17 +21,17 @@ _FIT = resolve_measures("WetBulb, DryBulb, DewPoint")
 
 def sigma_clipped_monthly_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly dry-bulb means per location after iterative three-sigma clipping."""
-    return statistics.sigma_clipped_means(observations(spark, data_dir, _DRY))
+    return statistics.sigma_clipped_means(observations(spark, data_dir, _DRY, identity=SITE_MONTH))
 
 
 def wet_bulb_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-location linear model of wet-bulb from dry-bulb and dew-point temperature."""
-    return statistics.wet_bulb_fit(observations(spark, data_dir, _FIT))
+    return statistics.wet_bulb_fit(observations(spark, data_dir, _FIT, identity=SITE_MONTH))
 
 
 def wet_bulb_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wet-bulb estimates for rows missing it, from the location's model."""
-    obs = observations(spark, data_dir, _FIT)
+    obs = observations(spark, data_dir, _FIT, identity=SITE_MONTH)
     return statistics.wet_bulb_imputation(obs, statistics.wet_bulb_fit(obs))
 
 
@@ -47,23 +47,23 @@ def monthly_gap_interpolation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_stations_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct reporting stations per month."""
-    return statistics.approx_distinct_stations_per_month(observations(spark, data_dir, ()))
+    return statistics.approx_distinct_stations_per_month(observations(spark, data_dir, (), identity=("date", "station")))
 
 
 def approx_dry_bulb_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of dry-bulb temperature per location and month."""
-    obs = observations(spark, data_dir, _DRY).where(F.col("month").isNotNull())
+    obs = observations(spark, data_dir, _DRY, identity=SITE_MONTH).where(F.col("month").isNotNull())
     return statistics.approx_quantiles(obs, ["lat", "lon", "month"], "DryBulbTemperature", [0.5, 0.9], ["p50", "p90"])
 
 
 def approx_busiest_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Locations holding at least one percent of all reports."""
-    return statistics.busiest_locations(observations(spark, data_dir, ()))
+    return statistics.busiest_locations(observations(spark, data_dir, (), identity=SITE_MONTH))
 
 
 def approx_wind_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate 50th, 90th and 99th percentile of wind speed per location."""
-    obs = observations(spark, data_dir, resolve_measures("HourlyWindSpeed"))
+    obs = observations(spark, data_dir, resolve_measures("HourlyWindSpeed"), identity=SITE_MONTH)
     return statistics.approx_quantiles(obs, ["lat", "lon"], "WindSpeed", [0.5, 0.9, 0.99], ["p50", "p90", "p99"])
 
 
@@ -77,7 +77,7 @@ def run_requested_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     produce no rows here.
     """
     t = Tables(spark, data_dir)
-    obs = sl.clean_observations(t.station_files, t.file_lines, HOURLY_COLUMNS)
+    obs = sl.clean_observations(t.station_files, t.file_lines, HOURLY_COLUMNS, identity=SITE_MONTH)
     years = t.station_files.select("file_id", sl.year_folder("url").alias("folder_year"))
     fields = [field_name(c) for c in HOURLY_COLUMNS]
     monthly = (
@@ -126,7 +126,7 @@ def colocation_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stations within one kilometre of each other, directly or by a chain, grouped into sites."""
     from stratus.operators import sites
 
-    return sites.colocation_clusters(observations(spark, data_dir, ()))
+    return sites.colocation_clusters(observations(spark, data_dir, (), identity=(*SITE_MONTH, "station")))
 
 
 def climate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,4 +147,4 @@ def reading_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each report's deviation from its station's normal for the month and hour."""
     from stratus.operators import sites
 
-    return sites.reading_anomalies(observations(spark, data_dir, _DRY))
+    return sites.reading_anomalies(observations(spark, data_dir, _DRY, identity=("date", "station")))

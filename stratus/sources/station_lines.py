@@ -30,7 +30,7 @@ from stratus.functions.values import (
     strip_carriage_return,
 )
 from stratus.schema import HOURLY_COLUMNS, LCD_COLUMNS, STANDARD_HEADER, field_name
-from stratus.sources.tables import spread
+from stratus.sources.tables import fence, spread
 
 # Columns of a station file that analyses read, with their output names.
 IDENTITY_FIELDS = {
@@ -125,7 +125,7 @@ def parse_report_lines(lines: DataFrame, keys: list[str], *, keep_raw: bool = Fa
         cols.append(F.col("line"))
     cols += [F.col("f")[src].alias(dst) for src, dst in IDENTITY_FIELDS.items()]
     cols += [F.col("f")[c].alias(c) for c in HOURLY_COLUMNS]
-    return parsed.select(*cols)
+    return fence(parsed.select(*cols))
 
 
 def station_lines(
@@ -133,30 +133,33 @@ def station_lines(
     file_lines: DataFrame,
     *,
     keep_raw: bool = False,
+    identity: tuple[str, ...] | list[str] = tuple(IDENTITY_FIELDS.values()),
+    hourly: tuple[str, ...] | list[str] = HOURLY_COLUMNS,
 ) -> DataFrame:
     """Parsed report lines of served files, one row per distinct ``(file_id, line_no)``.
 
     Columns: ``file_id, line_no`` (plus the stored ``line`` when ``keep_raw``),
-    then the identity texts ``station, date, lat, lon, report_type`` and the
-    sixteen raw ``Hourly*`` texts (see :func:`parse_report_lines`).
+    then the chosen identity texts (``station, date, lat, lon, report_type`` by
+    default) and raw ``Hourly*`` texts (see :func:`parse_report_lines`).  Only
+    the chosen columns are carried into the deduplicating shuffle, so a job
+    that needs three measures does not hash or move the other thirteen.
     """
     lines = served_lines(station_files, spread(file_lines, "file_id", "line_no"))
     parsed = parse_report_lines(lines, ["file_id", "line_no"], keep_raw=keep_raw)
+    keep = ["file_id", "line_no", *(["line"] if keep_raw else []), *identity, *hourly]
     # Copies of a line agree in every column, so a plain distinct removes them;
     # unlike dropDuplicates it runs as a hash aggregate with map-side combining.
-    return parsed.distinct()
+    return parsed.select(*keep).distinct()
 
 
-def observation_columns(lines: DataFrame, keys: list[str], measures, raw_measures) -> list[Column]:
+def observation_columns(
+    lines: DataFrame, keys: list[str], measures, raw_measures, identity=tuple(IDENTITY_FIELDS.values())
+) -> list[Column]:
     """Key columns, identity texts, local time and month, typed measures and chosen raw texts."""
     obs_time = local_time("date")
     return [
         *[F.col(k) for k in keys],
-        F.col("station"),
-        F.col("date"),
-        F.col("lat"),
-        F.col("lon"),
-        F.col("report_type"),
+        *[F.col(c) for c in identity],
         obs_time.alias("obs_time"),
         month_label(obs_time).alias("month"),
         *typed_measures(lines, measures),
@@ -175,6 +178,7 @@ def clean_observations(
     measures: tuple[str, ...] | list[str] = HOURLY_COLUMNS,
     *,
     raw_measures: tuple[str, ...] | list[str] = (),
+    identity: tuple[str, ...] | list[str] = tuple(IDENTITY_FIELDS.values()),
 ) -> DataFrame:
     """Typed report rows of files whose header is the standard one.
 
@@ -183,8 +187,12 @@ def clean_observations(
     ``month`` its ``YYYY-MM`` label, both NULL for a malformed or impossible
     date; each selected measure becomes a lenient double named without its
     Hourly prefix.  ``raw_measures`` keeps chosen ``Hourly*`` texts as well.
+    ``identity`` narrows the identity texts kept (``date`` is always read, for
+    the time columns); narrower rows make the deduplicating shuffle cheaper.
     """
-    lines = station_lines(station_files, file_lines).join(
+    identity = tuple(identity) if "date" in identity else ("date", *identity)
+    hourly = [c for c in HOURLY_COLUMNS if c in set(measures) | set(raw_measures)]
+    lines = station_lines(station_files, file_lines, identity=identity, hourly=hourly).join(
         header_ok_files(station_files, file_lines), "file_id", "left_semi"
     )
-    return lines.select(*observation_columns(lines, ["file_id", "line_no"], measures, raw_measures))
+    return lines.select(*observation_columns(lines, ["file_id", "line_no"], measures, raw_measures, identity))

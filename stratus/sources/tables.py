@@ -41,7 +41,17 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
-    # The partition id makes the projection non-deterministic, which keeps the
-    # filters of the caller above the exchange, where all cores run them.
-    marked = df.repartition(cores, *keys).withColumn("_task", F.spark_partition_id())
+    # The fence keeps the caller's filters above the exchange, where all cores run them.
+    return fence(df.repartition(cores, *keys))
+
+
+def fence(df: DataFrame) -> DataFrame:
+    """Keep filters of later steps from being pushed below this point.
+
+    Catalyst pushes a filter down through deterministic projections; below a
+    text parse that would re-run the parser inside the filter for every row.
+    A projection of the partition id is not deterministic, so filters stop
+    above it; the projection itself costs nothing.
+    """
+    marked = df.withColumn("_task", F.spark_partition_id())
     return marked.where(F.col("_task") >= 0).drop("_task")
