@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stratus.plans import archives
@@ -10,6 +12,9 @@ from stratus.sources import archives as zips
 from stratus.sources.tables import Tables
 
 
+MONTHLY_COLUMNS = ["archive_year", "lat", "lon", "month", "DryBulbTemperature", "WetBulbTemperature", "WindSpeed"]
+
+
 def _drops(spark: SparkSession, data_dir: str) -> DataFrame:
     return Tables(spark, data_dir).archive_drops
 
@@ -19,9 +24,11 @@ def unpack_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     return zips.unpack_archives(_drops(spark, data_dir))
 
 
-def corrupt_archives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archives that cannot be read as zip files."""
-    return archives.corrupt_archives(_drops(spark, data_dir))
+def corrupt_archives(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Archives that cannot be read as zip files, written as a quarantine list."""
+    out = out_dir or work_dir(spark, "corrupt-archives")
+    archives.corrupt_archives(_drops(spark, data_dir)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
 
 
 def archive_members(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,9 +41,16 @@ def latest_archive_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return archives.latest_archive_versions(_drops(spark, data_dir))
 
 
-def archive_monthly_averages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly averages per archive year from the newest versions."""
-    return archives.archive_monthly_averages(_drops(spark, data_dir))
+def archive_monthly_averages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Monthly averages per archive year from the newest versions, written partitioned by archive year.
+
+    Corrupt archives and members without the standard header are written to
+    quarantine tables beside the results.
+    """
+    out = out_dir or work_dir(spark, "archive-monthly")
+    drops = _drops(spark, data_dir)
+    archives.write_archive_monthly_averages(drops, out)
+    return spark.read.parquet(os.path.join(out, "monthly")).select(*MONTHLY_COLUMNS)
 
 
 def archive_year_inventory(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -138,6 +138,40 @@ def archive_monthly_averages(archive_drops: DataFrame, required_fields: str = DE
     )
 
 
+def write_archive_monthly_averages(archive_drops: DataFrame, out_dir: str,
+                                   required_fields: str = DEFAULT_REQUIRED_FIELDS) -> None:
+    """Write archive monthly averages partitioned by ``archive_year`` plus the quarantine tables.
+
+    ``monthly`` holds the averages (one folder per archive year, replaced by
+    dynamic partition overwrite so rewriting a year leaves the others),
+    ``corrupt_archives`` the unreadable chosen archives and ``bad_members``
+    the data members of readable ones whose first line is not the standard
+    header.
+    """
+    chosen = chosen_archives(archive_drops)
+    (
+        archive_monthly_averages(archive_drops, required_fields)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("archive_year")
+        .parquet(os.path.join(out_dir, "monthly"))
+    )
+    corrupt_archives(chosen).write.mode("overwrite").parquet(os.path.join(out_dir, "corrupt_archives"))
+    bad = zips.archive_members(chosen).where((F.col("kind") == "data") & ~F.col("header_ok"))
+    bad.write.mode("overwrite").parquet(os.path.join(out_dir, "bad_members"))
+
+
+def bad_archive_lines(archives: DataFrame) -> DataFrame:
+    """Lines of good data members that cannot enter the analysis: malformed, or with an unreadable date."""
+    from stratus.functions.csv import is_malformed
+    from stratus.functions.values import is_blank, is_header_line, local_time
+
+    lines = data_member_lines(archives).where(~is_blank("line") & ~is_header_line("line"))
+    date = F.from_csv(F.col("line"), "`STATION` STRING, `DATE` STRING", {"escape": '"'})["DATE"]
+    reason = F.when(is_malformed(F.col("line")), F.lit("malformed")).when(local_time(date).isNull(), F.lit("bad_date"))
+    return lines.select(*LINE_KEYS, reason.alias("reason"), "line").where(F.col("reason").isNotNull())
+
+
 def archive_year_inventory(archive_drops: DataFrame) -> DataFrame:
     """Per archived year: newest version, buckets, corrupt archives, good data members and their data lines."""
     latest = latest_archive_versions(archive_drops)
@@ -168,7 +202,7 @@ def analyse_archives(
     With ``out_dir`` it also writes, replacing earlier output whole:
     ``location_observations`` and ``monthly_series`` (Parquet), one heatmap
     folder per field under ``layers``, and the quarantine tables
-    ``corrupt_archives`` and ``bad_members``.
+    ``corrupt_archives``, ``bad_members`` and ``bad_lines``.
     """
     measures = resolve_measures(required_fields)
     fields = climate.measure_fields(required_fields)
@@ -192,6 +226,7 @@ def analyse_archives(
         corrupt_archives(chosen).write.mode("overwrite").parquet(os.path.join(out_dir, "corrupt_archives"))
         bad = zips.archive_members(chosen).where((F.col("kind") == "data") & ~F.col("header_ok"))
         bad.write.mode("overwrite").parquet(os.path.join(out_dir, "bad_members"))
+        bad_archive_lines(chosen).write.mode("overwrite").parquet(os.path.join(out_dir, "bad_lines"))
     return heat
 
 

@@ -13,12 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from stratus.operators import climate, layers
 from stratus.schema import DEFAULT_REQUIRED_FIELDS, HOURLY_COLUMNS, field_name, resolve_measures
 from stratus.sources import station_lines as sl
+from stratus.session import work_dir
 from stratus.sources.tables import Tables
 
 # Raw texts carried into the per-location report lists.
 DEFAULT_RAW_MEASURES = resolve_measures(DEFAULT_REQUIRED_FIELDS)
 
 
+HEATMAP_COLUMNS = ["field", "lat", "lon", "x", "y", "value", "lo", "hi", "norm", "title"]
+
 # Identity texts needed by location-and-month summaries.
 SITE_MONTH = ("date", "lat", "lon")
 
@@ -104,13 +107,22 @@ def point_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     return layers.point_layer(unpivot_measures(spark, data_dir))
 
 
-def heatmap_layer(
+def heatmap_rows(
     spark: SparkSession, data_dir: str, required_fields: str = DEFAULT_REQUIRED_FIELDS
 ) -> DataFrame:
     """Heatmap rows per measure, each scaled between its own minimum and maximum."""
     return layers.heatmap_layer(layers.point_layer(unpivot_measures(spark, data_dir, required_fields)))
 
 
+def heatmap_layer(
+    spark: SparkSession, data_dir: str, required_fields: str = DEFAULT_REQUIRED_FIELDS, out_dir: str | None = None
+) -> DataFrame:
+    """Heatmap layers written with one folder per measure; returns the rows as written."""
+    out = out_dir or work_dir(spark, "layers")
+    layers.write_layers(heatmap_rows(spark, data_dir, required_fields), out)
+    return spark.read.parquet(out).select(*HEATMAP_COLUMNS)
+
+
 def measure_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reports per location and month, and how many carry each default measure."""
     measures = resolve_measures(DEFAULT_REQUIRED_FIELDS)

@@ -8,13 +8,16 @@ from stratus.operators import quality
 from stratus.plans.station_analysis import SITE_MONTH, observations
 from stratus.schema import DEFAULT_REQUIRED_FIELDS, resolve_measures
 from stratus.sources import station_lines as sl
+from stratus.session import work_dir
 from stratus.sources.tables import Tables
 
 
-def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Served lines that cannot enter the analysis, with the reason."""
+def quarantine_bad_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Served lines that cannot enter the analysis, with the reason, written as a quarantine table."""
     t = Tables(spark, data_dir)
-    return quality.quarantine_bad_lines(t.station_files, t.file_lines)
+    out = out_dir or work_dir(spark, "quarantine")
+    quality.quarantine_bad_lines(t.station_files, t.file_lines).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
 
 
 def redelivered_line_chunks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -117,3 +117,10 @@ def test_analyse_archives_matches_direct_analysis(spark, tmp_path):
 def test_analyse_archives_rejects_fields_without_match(spark, drops):
     with pytest.raises(ValueError):
         archives.analyse_archives(drops, required_fields="Snow")
+
+
+def test_bad_archive_lines_are_quarantined(spark):
+    lines = [obs("A", "2002-02-30T00:00:00", "1", "2", "5"), obs("A", "2002-01-01T00:00:00", "1", "2", "5")[:22]]  # cut inside a quoted field
+    drop = archive_rows(spark, [(1, "lcd/2002/2002-v1-b0000.zip", 2002, 1, 0, T0, zip_bytes({"A.csv": station_file_text(lines)}))])
+    bad = {r.line_no: r.reason for r in archives.bad_archive_lines(drop).collect()}
+    assert bad == {2: "bad_date", 3: "malformed"}

@@ -58,3 +58,12 @@ def test_monthly_averages_ignore_row_order_and_partitioning(spark, rows, seed):
         return sorted(tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in rows)
 
     assert monthly(lines, 1) == monthly(shuffled, 5)
+
+
+def test_heatmap_job_writes_one_folder_per_field(spark, small_dir, tmp_path):
+    import os
+
+    rows = station_analysis.heatmap_layer(spark, small_dir, out_dir=str(tmp_path)).collect()
+    folders = sorted(d for d in os.listdir(tmp_path) if d.startswith("field="))
+    assert folders == sorted(f"field={f}" for f in {r.field for r in rows})
+    assert len(rows) == station_analysis.heatmap_rows(spark, small_dir).count()
