@@ -7,10 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.operators import climate, statistics
+from stratus.operators import statistics
 from stratus.plans import acquire
 from stratus.plans.station_analysis import SITE_MONTH, monthly_averages, observations
-from stratus.schema import DEFAULT_REQUIRED_FIELDS, HOURLY_COLUMNS, field_name, resolve_measures
+from stratus.schema import HOURLY_COLUMNS, field_name, resolve_measures
 from stratus.session import work_dir
 from stratus.sources import station_lines as sl
 from stratus.sources.tables import Tables
@@ -102,25 +102,28 @@ def run_requested_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     return wanted.join(long, ["folder_year", "field"]).select("run_id", "field", "lat", "lon", "value")
 
 
-def results_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+def results_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write monthly series and location observations as Parquet, read both back, return the series.
 
-    Parquet keeps list order, NULL means and types exactly; the observations
-    are checked against their source before the series is returned.
+    Parquet keeps list order, NULL means and types exactly.  The observation
+    lists read back are compared with what was written (rows missing on either
+    side) and a mismatch raises, so a lossy store cannot go unnoticed.
     """
-    out = work_dir(spark, "results")
     from stratus.plans.station_analysis import location_observations, monthly_series
+    from stratus.sources import results
 
+    out = out_dir or work_dir(spark, "results")
     series_path = os.path.join(out, "monthly_series")
     obs_path = os.path.join(out, "location_observations")
-    monthly_series(spark, data_dir).write.mode("overwrite").parquet(series_path)
-    location_observations(spark, data_dir).write.mode("overwrite").parquet(obs_path)
-    return spark.read.parquet(series_path)
+    results.write_results(monthly_series(spark, data_dir), series_path)
+    written = location_observations(spark, data_dir)
+    results.write_results(written, obs_path)
+    back = results.read_results(spark, obs_path)
+    if not back.exceptAll(written).isEmpty() or not written.exceptAll(back).isEmpty():
+        raise RuntimeError("location observations changed in the round trip")
+    return results.read_results(spark, series_path)
 
 
-def default_fields() -> list[str]:
-    return climate.measure_fields(DEFAULT_REQUIRED_FIELDS)
-
 
 def colocation_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stations within one kilometre of each other, directly or by a chain, grouped into sites."""
