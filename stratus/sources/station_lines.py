@@ -68,12 +68,14 @@ def header_ok_files(station_files: DataFrame, file_lines: DataFrame) -> DataFram
     """``file_id`` of served files whose first line is exactly the standard header.
 
     Reads only line 1 of each file (the filter reaches the Parquet scan), so it
-    costs one row per file, not a pass over all lines.
+    yields one row per file, or two for a redelivered first line; callers use
+    it as the right side of a semi join, where repeated ids change nothing, so
+    no deduplicating shuffle is spent on it.
     """
     first = file_lines.where(F.col("line_no") == 1).where(
         strip_carriage_return("line") == F.lit(STANDARD_HEADER)
     )
-    return served_lines(station_files, first).select("file_id").distinct()
+    return served_lines(station_files, first).select("file_id")
 
 
 def header_check_files(station_files: DataFrame, file_lines: DataFrame) -> DataFrame:
