@@ -27,9 +27,19 @@ def has_unclosed_quote(line: Column) -> Column:
     return quote_count(line) % 2 == 1
 
 
+def unquoted_text(line: Column) -> Column:
+    """The line with every quoted stretch removed: what is left are the field separators."""
+    return F.regexp_replace(line, _QUOTED_STRETCH, "")
+
+
+def separator_count(bare: Column) -> Column:
+    """Commas in a text (for :func:`unquoted_text`, the separators between fields)."""
+    return F.length(bare) - F.length(F.replace(bare, F.lit(","), F.lit("")))
+
+
 def field_count(line: Column) -> Column:
     """Number of CSV fields of a line with balanced quotes."""
-    return F.size(F.split(F.regexp_replace(line, _QUOTED_STRETCH, ""), ",", -1))
+    return F.size(F.split(unquoted_text(line), ",", -1))
 
 
 def has_extra_fields(line: Column, width: int = len(LCD_COLUMNS)) -> Column:

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stratus.functions.csv import is_malformed, parse_lcd
+from stratus.functions.csv import has_unclosed_quote, parse_lcd, separator_count, unquoted_text
 from stratus.functions.values import (
     is_blank,
     is_header_line,
@@ -116,10 +116,18 @@ def parse_report_lines(lines: DataFrame, keys: list[str], *, keep_raw: bool = Fa
     Fields are untrimmed texts, empty text as NULL.
     """
     ddl = ", ".join(f"`{c}` STRING" for c in LCD_COLUMNS[:PARSE_WIDTH])
-    text = strip_carriage_return("line")
+    # The carriage-return-free text and its unquoted remainder are computed once
+    # per line in a projection; the fence keeps the checks below from being
+    # pushed under it, where each check would recompute them.
+    staged = fence(
+        lines.select(*keys, "line", strip_carriage_return("line").alias("text")).withColumn(
+            "bare", unquoted_text(F.col("text"))
+        )
+    )
+    text = F.col("text")
+    well_formed = ~has_unclosed_quote(text) & (separator_count(F.col("bare")) < F.lit(len(LCD_COLUMNS)))
     parsed = (
-        lines.where(~is_blank("line") & ~is_header_line("line"))
-        .where(~is_malformed(text))
+        staged.where(~is_blank(text) & ~is_header_line(text) & well_formed)
         .select(*keys, "line", parse_lcd(text, ddl).alias("f"))
     )
     cols = [F.col(k) for k in keys]
