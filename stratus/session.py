@@ -43,12 +43,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, creating a private one only when none is set.
 
     A cluster names a shared folder in ``spark.checkpoint.dir``; that setting is
-    always respected.  Only a local session without one gets a fresh folder.
+    always respected.  Only a local session without one gets a fresh folder;
+    on a cluster a missing setting is an error, since a folder on one machine
+    is not visible to the executors.
     """
     existing = checkpoint_dir(spark)
     if existing:
         spark.sparkContext.setCheckpointDir(existing)
         return existing
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder on storage shared by all executors")
     path = tempfile.mkdtemp(prefix="stratus-checkpoints-")
     spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)
