@@ -265,12 +265,14 @@ def listing_year_inventory(pages: DataFrame, station_files: DataFrame, base_url:
     )
 
 
-def pack_plan(station_files: DataFrame, file_lines: DataFrame) -> DataFrame:
+def pack_plan(station_files: DataFrame, file_lines: DataFrame, versions: DataFrame | None = None) -> DataFrame:
     """Assign each successfully served file to a bucket archive of its year.
 
     A name's k-th file of a year goes to the k-th group of buckets, so equal
     member names never share an archive; within a group, files fill buckets of
     ``ARCHIVE_MEMBER_LIMIT`` in name order.  Bucket ids need not be contiguous.
+    Archives are named ``<year>-v<version>-b<bucket>.zip``; ``versions``
+    (``year, version``) sets the version per year, 1 where it is not given.
     """
     files = served_files(station_files).select(
         "file_id", year_folder("url").alias("year"), listings.file_name(F.col("url")).alias("member")
@@ -284,17 +286,43 @@ def pack_plan(station_files: DataFrame, file_lines: DataFrame) -> DataFrame:
         .select("file_id", "line_no", "line").distinct()
         .groupBy("file_id").agg(F.sum(F.octet_length("line") + 1).alias("n_bytes"))
     )
+    if versions is not None:
+        placed = placed.join(F.broadcast(versions.select("year", "version")), "year", "left")
+    else:
+        placed = placed.withColumn("version", F.lit(None).cast("int"))
     return (
         placed.withColumn("bucket", bucket)
         .withColumn(
             "archive",
-            F.format_string("%d-v1-b%04d.zip", F.col("year"), F.col("bucket").cast("int")),
+            F.format_string(
+                "%d-v%d-b%04d.zip", F.col("year"), F.coalesce(F.col("version"), F.lit(1)), F.col("bucket").cast("int")
+            ),
         )
         .join(sizes, "file_id", "left")
         .select("file_id", "year", "member", "archive", F.coalesce("n_bytes", F.lit(0)).cast("long").alias("n_bytes"))
     )
 
 
+def next_versions(spark: SparkSession, root: str) -> DataFrame:
+    """``year, version`` one above the highest version already published per year under ``root/lcd``.
+
+    Publishing a changed year under the next version keeps every published
+    name immutable: readers, file streams included, never see a name reused
+    for other content.  Years with nothing published are absent (version 1).
+    """
+    import re
+
+    rows = []
+    base = os.path.join(root, "lcd")
+    if os.path.isdir(base):
+        for year in os.listdir(base):
+            names = os.listdir(os.path.join(base, year)) if year.isdigit() else []
+            found = [int(m.group(1)) for n in names if (m := re.match(rf"{year}-v(\d+)-b\d+\.zip$", n))]
+            if found:
+                rows.append((int(year), max(found) + 1))
+    return spark.createDataFrame(rows, "year int, version int")
+
+
 def publish_packed(plan: DataFrame, file_lines: DataFrame, root: str) -> DataFrame:
     """Write the archives of a pack plan as ``<root>/lcd/<year>/<archive>``, each by atomic rename.
 

@@ -86,8 +86,9 @@ def pack_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish packed archives under immutable year, version and bucket names; returns what was published."""
     t = Tables(spark, data_dir)
-    plan = acquire.pack_plan(t.station_files, t.file_lines)
-    return acquire.publish_packed(plan, t.file_lines, work_dir(spark, "published"))
+    root = work_dir(spark, "published")
+    plan = acquire.pack_plan(t.station_files, t.file_lines, acquire.next_versions(spark, root))
+    return acquire.publish_packed(plan, t.file_lines, root)
 
 
 def fetch_listing_pages(spark: SparkSession, data_dir: str) -> DataFrame:

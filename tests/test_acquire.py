@@ -153,3 +153,14 @@ def test_pack_archives_bounded_and_readable(spark, tmp_path):
     assert data == station_file_text([obs("S5", "2002-01-01T00:00:00", "1", "2", "5")]).encode()
     assert len(data) == sample.n_bytes
     assert io.BytesIO(data).read(1) == b'"'
+
+
+def test_republishing_uses_the_next_version(spark, tmp_path):
+    files = {1: (f"{BASE}/2002/S001.csv", 200, [obs("S1", "2002-01-01T00:00:00", "1", "2", "5")])}
+    station_files, file_lines = station_tables(spark, files)
+    acquire.publish_packed(acquire.pack_plan(station_files, file_lines), file_lines, str(tmp_path))
+    versions = acquire.next_versions(spark, str(tmp_path))
+    assert [tuple(r) for r in versions.collect()] == [(2002, 2)]
+    plan = acquire.pack_plan(station_files, file_lines, versions)
+    acquire.publish_packed(plan, file_lines, str(tmp_path))
+    assert sorted(os.listdir(tmp_path / "lcd" / "2002")) == ["2002-v1-b0000.zip", "2002-v2-b0000.zip"]
