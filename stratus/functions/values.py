@@ -46,6 +46,15 @@ def local_time(c: Column | str) -> Column:
     return F.when(c.rlike(DATE_PATTERN), c.try_cast("timestamp_ntz"))
 
 
+def strict_local_time(c: Column | str) -> Column:
+    """:func:`local_time` that fails the job on a DATE that is present but not a real local time."""
+    c = _col(c)
+    parsed = local_time(c)
+    return F.when(c.isNull() | parsed.isNotNull(), parsed).otherwise(
+        F.raise_error(F.concat(F.lit("unreadable report time: "), c))
+    )
+
+
 def month_label(ts: Column | str) -> Column:
     """``YYYY-MM`` of a naive timestamp, independent of the session time zone."""
     return F.substring(_col(ts).cast("string"), 1, 7)

@@ -27,6 +27,7 @@ from stratus.functions.values import (
     lenient_number,
     local_time,
     month_label,
+    strict_local_time,
     strip_carriage_return,
 )
 from stratus.schema import HOURLY_COLUMNS, LCD_COLUMNS, STANDARD_HEADER, field_name
@@ -163,10 +164,11 @@ def station_lines(
 
 
 def observation_columns(
-    lines: DataFrame, keys: list[str], measures, raw_measures, identity=tuple(IDENTITY_FIELDS.values())
+    lines: DataFrame, keys: list[str], measures, raw_measures, identity=tuple(IDENTITY_FIELDS.values()),
+    strict_dates: bool = False,
 ) -> list[Column]:
     """Key columns, identity texts, local time and month, typed measures and chosen raw texts."""
-    obs_time = local_time("date")
+    obs_time = strict_local_time("date") if strict_dates else local_time("date")
     return [
         *[F.col(k) for k in keys],
         *[F.col(c) for c in identity],
@@ -189,6 +191,7 @@ def clean_observations(
     *,
     raw_measures: tuple[str, ...] | list[str] = (),
     identity: tuple[str, ...] | list[str] = tuple(IDENTITY_FIELDS.values()),
+    strict_dates: bool = False,
 ) -> DataFrame:
     """Typed report rows of files whose header is the standard one.
 
@@ -199,10 +202,14 @@ def clean_observations(
     Hourly prefix.  ``raw_measures`` keeps chosen ``Hourly*`` texts as well.
     ``identity`` narrows the identity texts kept (``date`` is always read, for
     the time columns); narrower rows make the deduplicating shuffle cheaper.
+    With ``strict_dates`` an unreadable DATE fails the job instead of giving
+    NULL time and month.
     """
     identity = tuple(identity) if "date" in identity else ("date", *identity)
     hourly = [c for c in HOURLY_COLUMNS if c in set(measures) | set(raw_measures)]
     lines = station_lines(station_files, file_lines, identity=identity, hourly=hourly).join(
         header_ok_files(station_files, file_lines), "file_id", "left_semi"
     )
-    return lines.select(*observation_columns(lines, ["file_id", "line_no"], measures, raw_measures, identity))
+    return lines.select(
+        *observation_columns(lines, ["file_id", "line_no"], measures, raw_measures, identity, strict_dates)
+    )

@@ -114,3 +114,12 @@ def test_swapped_header_excludes_file(spark):
     assert sl.clean_observations(station_files, swapped).count() == 0
     check = sl.header_check_files(station_files, swapped).collect()[0]
     assert (check.header_ok, check.n_lines, check.n_headers) == (False, 2, 1)
+
+
+def test_strict_dates_fail_the_job(spark):
+    station_files, file_lines = station_tables(
+        spark, {1: (f"{BASE}/2002/A.csv", 200, [obs("A", "2002-02-30T00:00:00", "1", "2", "5")])}
+    )
+    assert sl.clean_observations(station_files, file_lines).first().month is None
+    with pytest.raises(Exception, match="unreadable report time"):
+        sl.clean_observations(station_files, file_lines, strict_dates=True).collect()
