@@ -164,3 +164,18 @@ def test_republishing_uses_the_next_version(spark, tmp_path):
     plan = acquire.pack_plan(station_files, file_lines, versions)
     acquire.publish_packed(plan, file_lines, str(tmp_path))
     assert sorted(os.listdir(tmp_path / "lcd" / "2002")) == ["2002-v1-b0000.zip", "2002-v2-b0000.zip"]
+
+
+def test_single_run_acquire_publishes_and_rejects_bad_runs(spark, pages, tmp_path):
+    reports = [obs("A", "2002-01-01T00:00:00", "1", "2", "5")]
+    station_files, file_lines = station_tables(spark, {10: (f"{BASE}/2002/001.csv", 200, reports)})
+    rows = acquire.acquire(
+        spark, pages, station_files, file_lines, base_url=BASE, year=2002, num_files=6, seed=3,
+        archive_dir="/out", publish_root=str(tmp_path),
+    ).collect()
+    assert len(rows) == 6 and sum(r.packed for r in rows) == 1
+    with zipfile.ZipFile(tmp_path / "out" / "2002.zip") as zf:
+        assert zf.namelist() == ["001.csv"]
+    with pytest.raises(ValueError, match="bad_year"):
+        acquire.acquire(spark, pages, station_files, file_lines, base_url=BASE, year=1800, num_files=1,
+                        publish_root=str(tmp_path))

@@ -124,3 +124,15 @@ def test_bad_archive_lines_are_quarantined(spark):
     drop = archive_rows(spark, [(1, "lcd/2002/2002-v1-b0000.zip", 2002, 1, 0, T0, zip_bytes({"A.csv": station_file_text(lines)}))])
     bad = {r.line_no: r.reason for r in archives.bad_archive_lines(drop).collect()}
     assert bad == {2: "bad_date", 3: "malformed"}
+
+
+def test_analyse_archive_folder(spark, tmp_path):
+    folder = tmp_path / "lcd" / "2002"
+    folder.mkdir(parents=True)
+    members = {"A.csv": station_file_text(A), "B.csv": station_file_text(B), "D.csv": station_file_text(D)}
+    (folder / "2002-v1-b0000.zip").write_bytes(zip_bytes(members))
+    (folder / "2002-v0-b0000.zip").write_bytes(zip_bytes({"C.csv": station_file_text(C)}))
+    heat = archives.analyse_archive_folder(spark, str(tmp_path)).collect()
+    assert {r.lat for r in heat} == {"40.5", "51.48", "40.50"}
+    site = [r for r in heat if r.lat == "51.48" and r.field == "DryBulbTemperature"][0]
+    assert site.value == 40.0  # the older version holding station C is ignored
