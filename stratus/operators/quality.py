@@ -37,7 +37,7 @@ def quarantine_bad_lines(station_files: DataFrame, file_lines: DataFrame) -> Dat
     ``malformed`` (too many fields or an unclosed quote), ``bad_date`` (DATE is
     not a real local time).  ``line`` is the stored text.
     """
-    good = sl.header_ok_files(station_files, file_lines).distinct().withColumn("header_ok", F.lit(True))
+    good = sl.header_ok_files(file_lines).distinct().withColumn("header_ok", F.lit(True))
     lines = (
         sl.served_lines(station_files, spread(file_lines, "file_id", "line_no"))
         .where(~is_blank("line") & ~is_header_line("line"))

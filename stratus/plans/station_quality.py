@@ -36,7 +36,7 @@ def flagged_value_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure texts that read as missing, per measure and kind of flag."""
     t = Tables(spark, data_dir)
     lines = sl.station_lines(t.station_files, t.file_lines, identity=()).join(
-        sl.header_ok_files(t.station_files, t.file_lines), "file_id", "left_semi"
+        sl.header_ok_files(t.file_lines), "file_id", "left_semi"
     )
     return quality.flagged_value_census(lines)
 

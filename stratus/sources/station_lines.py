@@ -65,18 +65,19 @@ def served_lines(station_files: DataFrame, file_lines: DataFrame) -> DataFrame:
     return file_lines.join(ids, "file_id", "left_semi")
 
 
-def header_ok_files(station_files: DataFrame, file_lines: DataFrame) -> DataFrame:
-    """``file_id`` of served files whose first line is exactly the standard header.
+def header_ok_files(file_lines: DataFrame) -> DataFrame:
+    """``file_id`` of files whose first line is exactly the standard header.
 
-    Reads only line 1 of each file (the filter reaches the Parquet scan), so it
+    Reads only line 1 of each file (the filter reaches the Parquet scan).  It
     yields one row per file, or two for a redelivered first line; callers use
-    it as the right side of a semi join, where repeated ids change nothing, so
-    no deduplicating shuffle is spent on it.
+    it against lines already restricted to served files, on the right side of
+    a semi join (where repeated ids change nothing) or after a distinct, so it
+    needs neither its own join to the served files nor a deduplicating shuffle.
     """
     first = file_lines.where(F.col("line_no") == 1).where(
         strip_carriage_return("line") == F.lit(STANDARD_HEADER)
     )
-    return served_lines(station_files, first).select("file_id")
+    return first.select("file_id")
 
 
 def header_check_files(station_files: DataFrame, file_lines: DataFrame) -> DataFrame:
@@ -208,7 +209,7 @@ def clean_observations(
     identity = tuple(identity) if "date" in identity else ("date", *identity)
     hourly = [c for c in HOURLY_COLUMNS if c in set(measures) | set(raw_measures)]
     lines = station_lines(station_files, file_lines, identity=identity, hourly=hourly).join(
-        header_ok_files(station_files, file_lines), "file_id", "left_semi"
+        header_ok_files(file_lines), "file_id", "left_semi"
     )
     return lines.select(
         *observation_columns(lines, ["file_id", "line_no"], measures, raw_measures, identity, strict_dates)
