@@ -19,7 +19,7 @@ def _plan(df) -> str:
 
 
 def test_analysis_plan_has_no_python_and_pruned_scans(spark, small_dir):
-    for job in (station_analysis.monthly_averages, station_analysis.location_means, station_analysis.heatmap_layer,
+    for job in (station_analysis.monthly_averages, station_analysis.location_means, station_analysis.heatmap_rows,
                 station_analysis.measure_completeness):
         plan = _plan(job(spark, small_dir))
         assert "Python" not in plan and "ArrowEval" not in plan
