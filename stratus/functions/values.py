@@ -23,11 +23,15 @@ def _col(c: Column | str) -> Column:
 
 
 def lenient_number(c: Column | str) -> Column:
-    """Text to double; anything that is not a plain number becomes NULL (never NaN or inf)."""
-    c = _col(c)
-    core = F.regexp_extract(c, NUMBER_PATTERN, 1)
+    """Text to double; anything that is not a plain number becomes NULL (never NaN or inf).
+
+    One regular expression per value: its capture is empty exactly when the
+    text is not a plain number.  A number too large for a double (``1e400``)
+    is NULL as well.
+    """
+    core = F.regexp_extract(_col(c), NUMBER_PATTERN, 1)
     value = core.try_cast("double")
-    return F.when(c.rlike(NUMBER_PATTERN) & ~F.isnan(value) & (F.abs(value) < F.lit(float("inf"))), value)
+    return F.when((core != F.lit("")) & (F.abs(value) < F.lit(float("inf"))), value)
 
 
 def is_number(c: Column | str) -> Column:
