@@ -60,8 +60,15 @@ def strict_local_time(c: Column | str) -> Column:
 
 
 def month_label(ts: Column | str) -> Column:
-    """``YYYY-MM`` of a naive timestamp, independent of the session time zone."""
-    return F.substring(_col(ts).cast("string"), 1, 7)
+    """``YYYY-MM`` of a naive timestamp, independent of the session time zone.
+
+    Year and month are read from the naive value directly; no formatter (which
+    would consult the session zone) is involved.
+    """
+    t = _col(ts)
+    return F.concat(
+        F.lpad(F.year(t).cast("string"), 4, "0"), F.lit("-"), F.lpad(F.month(t).cast("string"), 2, "0")
+    )
 
 
 def month_index(month: Column | str) -> Column:
