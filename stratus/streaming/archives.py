@@ -16,10 +16,12 @@ Tables kept under the output folder:
 ``redeliveries``       arrivals whose bytes equal an earlier arrival's
 ``corrupt``            unreadable arrivals, named by path (quarantine)
 ``lines``              parsed report lines of readable arrivals' good data members, by batch
-``monthly``            monthly averages per archive year, newest version only
+``monthly``            monthly averages per archive year, newest version only (read with
+                       :func:`current_monthly`; a year left empty keeps one dead row)
 ``location_means``     mean of monthly means per location over all archive years
 ``layers``             heatmap rows, one folder per field
 ``location_observations``  report lists per archive year and location, newest version only
+                       (read with :func:`current_location_observations`)
 ``years``              per archive year: arrivals, versions, stale arrivals, last arrival
 """
 
@@ -181,7 +183,8 @@ class ArchiveStreamProcessor:
             .groupBy("archive_year", "lat", "lon", "month")
             .agg(*[F.avg(f).alias(f) for f in self.fields])
         )
-        self._write_partitions(monthly, self.path("monthly"), "archive_year")
+        touched = spark.createDataFrame([(y,) for y in years], "archive_year int")
+        self._write_partitions(_with_tombstones(monthly, touched), self.path("monthly"), "archive_year")
         observations = (
             lines.groupBy("archive_year", "lat", "lon")
             .agg(
@@ -191,9 +194,11 @@ class ArchiveStreamProcessor:
                 ).alias("obs"),
             )
         )
-        self._write_partitions(observations, self.path("location_observations"), "archive_year")
+        self._write_partitions(
+            _with_tombstones(observations, touched), self.path("location_observations"), "archive_year"
+        )
 
-        all_monthly = self._load(spark, "monthly")
+        all_monthly = self._load(spark, "monthly").where("live").drop("live")
         means = climate.location_means(all_monthly, self.fields)
         means.write.mode("overwrite").parquet(self.path("location_means"))
         saved = spark.read.parquet(self.path("location_means"))
@@ -218,6 +223,23 @@ class ArchiveStreamProcessor:
         summary.write.mode("overwrite").parquet(self.path("years"))
 
 
+def _with_tombstones(rows: DataFrame, touched: DataFrame) -> DataFrame:
+    """Mark rows live and add one dead row for each touched year that has no rows.
+
+    A year whose newest version yields nothing must lose its earlier rows.  A
+    dynamic partition overwrite replaces only partitions that receive rows, so
+    such a year gets a single row with ``live`` false: its partition is
+    replaced, and readers keep live rows only.  Nothing is ever deleted.
+    """
+    empty = touched.join(rows.select("archive_year").distinct(), "archive_year", "left_anti")
+    dead = empty.select(
+        *[F.col(f.name) if f.name == "archive_year" else F.lit(None).cast(f.dataType).alias(f.name)
+          for f in rows.schema.fields],
+        F.lit(False).alias("live"),
+    )
+    return rows.withColumn("live", F.lit(True)).unionByName(dead)
+
+
 def run_archive_stream(
     stream: DataFrame,
     out_dir: str,
@@ -244,6 +266,16 @@ def run_archive_stream(
     return writer.start()
 
 
+def current_monthly(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Monthly averages per archive year as the stream last refreshed them (live rows only)."""
+    return read_table(spark, out_dir, "monthly").where("live").drop("live")
+
+
+def current_location_observations(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Report lists per archive year and location as the stream last refreshed them (live rows only)."""
+    return read_table(spark, out_dir, "location_observations").where("live").drop("live")
+
+
 def ingested_lines(spark: SparkSession, out_dir: str) -> DataFrame:
     """Parsed observation lines ingested so far (identity columns)."""
     return spark.read.parquet(os.path.join(out_dir, "lines")).select(

@@ -30,7 +30,7 @@ def test_zip_folder_stream_equals_batch_and_survives_restart(spark, tmp_path):
     archive_stream.run_archive_stream(
         archive_stream.zip_folder_stream(spark, landing, files_per_batch=1), out, ckpt
     ).awaitTermination()
-    first = {(r.archive_year, r.DryBulbTemperature) for r in archive_stream.read_table(spark, out, "monthly").collect()}
+    first = {(r.archive_year, r.DryBulbTemperature) for r in archive_stream.current_monthly(spark, out).collect()}
     assert first == {(2002, 15.0), (2003, 30.0)}
 
     # A republished 2002 without station B, then a late older 2002 version: only the newest counts.
@@ -39,7 +39,7 @@ def test_zip_folder_stream_equals_batch_and_survives_restart(spark, tmp_path):
     archive_stream.run_archive_stream(
         archive_stream.zip_folder_stream(spark, landing, files_per_batch=1), out, ckpt
     ).awaitTermination()
-    streamed = archive_stream.read_table(spark, out, "monthly").select(
+    streamed = archive_stream.current_monthly(spark, out).select(
         "archive_year", "lat", "lon", "month", "DryBulbTemperature", "WetBulbTemperature", "WindSpeed"
     )
     batch = archives.archive_monthly_averages(archives.read_archive_folder(spark, landing))
@@ -49,6 +49,21 @@ def test_zip_folder_stream_equals_batch_and_survives_restart(spark, tmp_path):
     effects = {r.version: r.effect for r in archive_stream.read_table(spark, out, "arrivals").where("year = 2002").collect()}
     assert effects == {1: "new_year", 2: "republish", 0: "stale"}
 
+    # A newer 2003 version whose only archive is unreadable leaves 2003 without rows.
+    path = os.path.join(landing, "lcd/2003/2003-v2-b0000.zip")
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    with open(path, "wb") as f:
+        f.write(zip_bytes(_files({"C": 30}))[:40])  # made-up truncated archive
+    os.utime(path, (1_000_000_004, 1_000_000_004))
+    archive_stream.run_archive_stream(
+        archive_stream.zip_folder_stream(spark, landing, files_per_batch=1), out, ckpt
+    ).awaitTermination()
+    years = {r.archive_year for r in archive_stream.current_monthly(spark, out).collect()}
+    assert years == {2002}
+    assert {r.archive_year for r in archive_stream.current_location_observations(spark, out).collect()} == {2002}
+    batch = archives.archive_monthly_averages(archives.read_archive_folder(spark, landing))
+    assert {r.archive_year for r in batch.collect()} == {2002}
+
 
 def test_new_listing_links_stream(spark, tmp_path):
     import datetime as dt
