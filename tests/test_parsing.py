@@ -1,6 +1,8 @@
 """Scalar rules: lenient numbers, local times, months, CSV lines, measure selection."""
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from builders import BASE, obs, station_tables
 from pyspark.sql import functions as F
 
@@ -123,3 +125,22 @@ def test_strict_dates_fail_the_job(spark):
     assert sl.clean_observations(station_files, file_lines).first().month is None
     with pytest.raises(Exception, match="unreadable report time"):
         sl.clean_observations(station_files, file_lines, strict_dates=True).collect()
+
+
+def _python_number(text):
+    import math
+    import re
+
+    if text is None:
+        return None
+    m = re.fullmatch(r"\s*([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)\s*", text, flags=re.ASCII)
+    if not m:
+        return None
+    value = float(m.group(1))
+    return value if math.isfinite(value) else None
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.text(alphabet="0123456789+-.eE sMTV*\t", max_size=8), min_size=50, max_size=200))
+def test_lenient_number_matches_a_python_reading(spark, texts):
+    assert _eval(spark, texts, lenient_number) == [_python_number(t) for t in texts]
