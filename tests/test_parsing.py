@@ -144,3 +144,29 @@ def _python_number(text):
 @given(st.lists(st.text(alphabet="0123456789+-.eE sMTV*\t", max_size=8), min_size=50, max_size=200))
 def test_lenient_number_matches_a_python_reading(spark, texts):
     assert _eval(spark, texts, lenient_number) == [_python_number(t) for t in texts]
+
+
+def _python_time(text):
+    import datetime as dt
+    import re
+
+    m = re.fullmatch(r"(\d{4})-(\d{1,2})-(\d{1,2})T(\d{1,2}):(\d{1,2}):(\d{1,2})", text, flags=re.ASCII)
+    if not m:
+        return None
+    try:
+        return dt.datetime(*map(int, m.groups())).strftime("%Y-%m-%d %H:%M:%S")
+    except ValueError:
+        return None
+
+
+_part = st.tuples(st.integers(0, 99), st.booleans()).map(lambda p: f"{p[0]:02d}" if p[1] else str(p[0]))
+_dates = st.tuples(st.integers(1000, 9999), _part, _part, _part, _part, _part).map(
+    lambda t: f"{t[0]}-{t[1]}-{t[2]}T{t[3]}:{t[4]}:{t[5]}"
+)
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(_dates, min_size=50, max_size=200))
+def test_local_time_matches_a_python_reading(spark, texts):
+    got = _eval(spark, texts, lambda c: local_time(c).cast("string"))
+    assert got == [_python_time(t) for t in texts]
