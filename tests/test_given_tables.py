@@ -158,3 +158,57 @@ def test_archive_member_inventory(spark, medium_dir):
     got = {(r.archive_id, r.member): (r.n_lines, r.n_data)
            for r in zips.archive_members(read_table(spark, medium_dir, "archive_drops")).collect()}
     assert got == expected
+
+
+def test_wet_bulb_imputation(spark, medium_dir):
+    names, rows = duckdb_rows(
+        medium_dir,
+        f"WITH {OBSERVATIONS_CTE} SELECT file_id, line_no, lat, lon, DryBulbTemperature AS dry, "
+        "DewPointTemperature AS dew, WetBulbTemperature AS wet FROM obs",
+    )
+    fit_rows = defaultdict(list)
+    for r in rows:
+        if None not in (r[4], r[5], r[6]):
+            fit_rows[(r[2], r[3])].append((r[4], r[5], r[6]))
+    coef = {}
+    for key, data in fit_rows.items():
+        data = np.array(data)
+        design = np.column_stack([np.ones(len(data)), data[:, 0], data[:, 1]])
+        if len(data) >= 10 and np.linalg.matrix_rank(design) == 3:
+            coef[key] = np.linalg.lstsq(design, data[:, 2], rcond=None)[0]
+    expected = {
+        (r[0], r[1]): coef[(r[2], r[3])] @ np.array([1.0, r[4], r[5]])
+        for r in rows
+        if r[6] is None and r[4] is not None and r[5] is not None and (r[2], r[3]) in coef
+    }
+    got = {(r.file_id, r.line_no): r.wet_est for r in station_statistics.wet_bulb_imputation(spark, medium_dir).collect()}
+    assert set(got) == set(expected)
+    assert all(got[k] == pytest.approx(v, rel=1e-6, abs=1e-6) for k, v in expected.items())
+
+
+def test_monthly_mean_forecast(spark, medium_dir):
+    names, rows = duckdb_rows(
+        medium_dir,
+        f"WITH {OBSERVATIONS_CTE} SELECT lat, lon, month, avg(DryBulbTemperature) AS v FROM obs "
+        "WHERE month IS NOT NULL GROUP BY lat, lon, month",
+    )
+    series = defaultdict(dict)
+    for lat, lon, month, v in rows:
+        if v is not None:
+            series[(lat, lon)][month] = v
+    got = {(r.lat, r.lon): r for r in station_statistics.monthly_mean_forecast(spark, medium_dir).collect()}
+    assert set(got) == set(series)
+    for key, months in series.items():
+        clim = defaultdict(list)
+        for m, v in months.items():
+            clim[int(m[5:7])].append(v)
+        clim = {c: sum(v) / len(v) for c, v in clim.items()}
+        last = max(months)
+        cal = int(last[5:7])
+        nxt = cal % 12 + 1
+        v = months[last]
+        expected = clim[nxt] + 0.5 * (v - clim[cal]) if nxt in clim else v
+        year, month = int(last[:4]) + (1 if cal == 12 else 0), nxt
+        row = got[key]
+        assert row.forecast == pytest.approx(expected) and row.last_month == last
+        assert row.forecast_month == f"{year:04d}-{month:02d}" and row.n_months == len(months)
