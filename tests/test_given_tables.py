@@ -212,3 +212,22 @@ def test_monthly_mean_forecast(spark, medium_dir):
         row = got[key]
         assert row.forecast == pytest.approx(expected) and row.last_month == last
         assert row.forecast_month == f"{year:04d}-{month:02d}" and row.n_months == len(months)
+
+
+def test_climate_cluster_profiles(spark, medium_dir):
+    names, rows = duckdb_rows(
+        medium_dir,
+        f"WITH {OBSERVATIONS_CTE} SELECT lat, lon, month, avg(DryBulbTemperature) AS v FROM obs "
+        "WHERE month IS NOT NULL GROUP BY lat, lon, month",
+    )
+    per_cal = defaultdict(lambda: defaultdict(list))
+    for lat, lon, month, v in rows:
+        if v is not None:
+            per_cal[(lat, lon)][int(month[5:7])].append(v)
+    full = {k: [sum(c[m]) / len(c[m]) for m in range(1, 13)] for k, c in per_cal.items() if len(c) == 12}
+    got = station_statistics.climate_clusters(spark, medium_dir).collect()
+    assert {(r.lat, r.lon) for r in got} == set(full)
+    k = len({r.cluster for r in got})
+    assert 1 <= k <= 6 and all(0 <= r.cluster < 6 and r.distance >= 0 for r in got)
+    for r in got:
+        assert [r[f"m{m:02d}"] for m in range(1, 13)] == pytest.approx(full[(r.lat, r.lon)])
