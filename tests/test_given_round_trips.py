@@ -147,3 +147,33 @@ def test_anomaly_scores_match_brute_force(spark, small_dir):
             assert row.anomaly == (abs((v - m) / s) > 4.0 and len(values) >= 30)
         else:
             assert row.z is None and not row.anomaly
+
+
+def test_fetch_listing_pages_takes_each_pages_latest_snapshot(spark, medium_dir):
+    import re
+
+    runs = pq.read_table(os.path.join(medium_dir, "run_requests.parquet")).to_pylist()
+    pages = pq.read_table(os.path.join(medium_dir, "listing_pages.parquet")).to_pylist()
+    latest = {}
+    for p in pages:
+        best = latest.get(p["page_url"])
+        if best is None or (p["fetched_at"], p["page_id"]) > (best["fetched_at"], best["page_id"]):
+            latest[p["page_url"]] = p
+
+    def norm(url):
+        m = re.match(r"^([A-Za-z][A-Za-z0-9+.-]*://[^/]*)(.*)$", url)
+        return m.group(1).lower() + m.group(2) if m else url
+
+    expected = set()
+    for r in runs:
+        ok = (r["year"] is not None and 1901 <= r["year"] <= 2024 and r["num_files"] is not None and r["num_files"] >= 1
+              and r["base_url"] is not None and re.match(r"^https?://", r["base_url"].lower()))
+        if not ok:
+            continue
+        folder = norm(r["base_url"].rstrip("/")) + f"/{r['year']}/"
+        for p in latest.values():
+            if p["year"] == r["year"] and norm(p["page_url"]).startswith(folder):
+                expected.add((r["run_id"], p["page_id"]))
+    got = {(r.run_id, r.page_id) for r in acquire.fetch_listing_pages(
+        read_table(spark, medium_dir, "run_requests"), read_table(spark, medium_dir, "listing_pages")).collect()}
+    assert got == expected and got
