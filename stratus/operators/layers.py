@@ -8,7 +8,7 @@ is a window over the field's rows, computed in the same pass as the points.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratus.functions.values import lenient_number
@@ -50,11 +50,10 @@ def heatmap_layer(points: DataFrame) -> DataFrame:
     ``norm`` is ``(value - lo) / (hi - lo)``, and 0 when a field has a single
     distinct value; ``title`` names the layer.
     """
-    per_field = Window.partitionBy("field")
+    bounds = points.groupBy("field").agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
     span = F.col("hi") - F.col("lo")
     return (
-        points.withColumn("lo", F.min("value").over(per_field))
-        .withColumn("hi", F.max("value").over(per_field))
+        points.join(bounds, "field")
         .select(
             "field", "lat", "lon", "x", "y", "value", "lo", "hi",
             F.when(span == 0, F.lit(0.0)).otherwise((F.col("value") - F.col("lo")) / span).alias("norm"),

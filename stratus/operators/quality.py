@@ -24,7 +24,6 @@ from stratus.functions.values import (
 )
 from stratus.schema import HOURLY_COLUMNS, field_name
 from stratus.sources import station_lines as sl
-from stratus.sources.tables import spread
 
 # Lines per chunk when a per-file running maximum is computed in two phases.
 ORDER_CHUNK = 1 << 16
@@ -39,7 +38,7 @@ def quarantine_bad_lines(station_files: DataFrame, file_lines: DataFrame) -> Dat
     """
     good = sl.header_ok_files(file_lines).distinct().withColumn("header_ok", F.lit(True))
     lines = (
-        sl.served_lines(station_files, spread(file_lines, "file_id", "line_no"))
+        sl.served_lines(station_files, file_lines)
         .where(~is_blank("line") & ~is_header_line("line"))
         .select("file_id", "line_no", "line")
         .distinct()
@@ -89,7 +88,7 @@ def duplicate_observation_lines(lines: DataFrame) -> DataFrame:
 def flag_kind(text: F.Column) -> F.Column:
     """Kind of a measure text that does not read as a number; NULL for numbers."""
     t = F.regexp_replace(text, r"^\s+|\s+$", "")
-    number = r"[+-]?(?:\d+\.?\d*|\.\d+)"
+    number = r"[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?"
     return (
         F.when(text.isNull(), F.lit("empty"))
         .when(is_number(text), F.lit(None))
@@ -205,7 +204,8 @@ def content_fingerprints(station_files: DataFrame, file_lines: DataFrame) -> Dat
 
 def mirror_files(station_files: DataFrame, file_lines: DataFrame) -> DataFrame:
     """Served files whose content equals that of another served file."""
-    prints = content_fingerprints(station_files, file_lines)
+    prints = sl.served_files(station_files).select("file_id").join(content_fingerprints(station_files, file_lines), "file_id", "left")
+    prints = prints.withColumns({c: F.coalesce(c, F.lit(0)) for c in ("n_lines", "n_bytes", "h1", "h2")})
     key = ["n_lines", "n_bytes", "h1", "h2"]
     groups = prints.groupBy(*key).agg(
         F.min("file_id").alias("group_id"), F.count(F.lit(1)).cast("int").alias("n_files")

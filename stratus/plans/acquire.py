@@ -176,7 +176,8 @@ def publish_run_archives(plan: DataFrame, file_lines: DataFrame, publish_root: s
     Runs replace the archive at their path in ``requested_at`` order (ties by
     ``run_id``), so only the last run with a fetched file at each path decides
     its content; that run's files are written once, each at the archive root
-    under its file name.  Returns the published archives.
+    under its file name.  Of files of one name, the second is written as
+    ``copy-2-<name>`` and so on.  Returns the published archives.
     """
     packed = plan.where("packed")
     last = Window.partitionBy("archive_path").orderBy(F.col("requested_at").desc(), F.col("run_id").desc())
@@ -184,10 +185,14 @@ def publish_run_archives(plan: DataFrame, file_lines: DataFrame, publish_root: s
         packed.select("archive_path", "run_id", "requested_at").distinct()
         .withColumn("k", F.row_number().over(last)).where("k = 1").select("archive_path", "run_id")
     )
-    members = packed.join(winners, ["archive_path", "run_id"]).select(
-        F.regexp_replace("archive_path", "^/+", "").alias("archive"), F.col("file_name").alias("member"), "file_id"
+    same_name = F.row_number().over(Window.partitionBy("archive_path", "file_name").orderBy("file_id"))
+    members = packed.join(winners, ["archive_path", "run_id"]).withColumn("k", same_name).select(
+        F.regexp_replace("archive_path", "^/+", "").alias("archive"),
+        F.when(F.col("k") == 1, F.col("file_name"))
+        .otherwise(F.concat(F.lit("copy-"), "k", F.lit("-"), "file_name")).alias("member"),
+        "file_id",
     )
-    lines = file_lines.select("file_id", "line_no", "line").distinct()
+    lines = file_lines.join(members.select("file_id").distinct(), "file_id", "left_semi").select("file_id", "line_no", "line").distinct()
     member_lines = members.join(lines, "file_id", "left").select("archive", "member", "line_no", "line")
     return write_zip_archives(member_lines, publish_root)
 
@@ -270,7 +275,7 @@ def pack_plan(station_files: DataFrame, file_lines: DataFrame, versions: DataFra
 
     A name's k-th file of a year goes to the k-th group of buckets, so equal
     member names never share an archive; within a group, files fill buckets of
-    ``ARCHIVE_MEMBER_LIMIT`` in name order.  Bucket ids need not be contiguous.
+    ``ARCHIVE_MEMBER_LIMIT`` in name order, numbered on from the group before.
     Archives are named ``<year>-v<version>-b<bucket>.zip``; ``versions``
     (``year, version``) sets the version per year, 1 where it is not given.
     """
@@ -280,7 +285,10 @@ def pack_plan(station_files: DataFrame, file_lines: DataFrame, versions: DataFra
     nth_name = F.row_number().over(Window.partitionBy("year", "member").orderBy("file_id"))
     placed = files.withColumn("k", nth_name)
     slot = F.row_number().over(Window.partitionBy("year", "k").orderBy("member", "file_id")) - 1
-    bucket = (F.col("k") - 1) * 1000 + F.floor(slot / ARCHIVE_MEMBER_LIMIT)
+    groups = placed.groupBy("year", "k").agg(F.ceil(F.count("*") / ARCHIVE_MEMBER_LIMIT).alias("buckets"))
+    earlier = Window.partitionBy("year").orderBy("k").rowsBetween(Window.unboundedPreceding, -1)
+    groups = groups.select("year", "k", F.coalesce(F.sum("buckets").over(earlier), F.lit(0)).alias("first_bucket"))
+    bucket = F.col("first_bucket") + F.floor(slot / ARCHIVE_MEMBER_LIMIT)
     sizes = (
         file_lines.join(files.select("file_id"), "file_id", "left_semi")
         .select("file_id", "line_no", "line").distinct()
@@ -291,7 +299,7 @@ def pack_plan(station_files: DataFrame, file_lines: DataFrame, versions: DataFra
     else:
         placed = placed.withColumn("version", F.lit(None).cast("int"))
     return (
-        placed.withColumn("bucket", bucket)
+        placed.join(groups, ["year", "k"]).withColumn("bucket", bucket)
         .withColumn(
             "archive",
             F.format_string(

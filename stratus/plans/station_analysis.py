@@ -119,8 +119,9 @@ def heatmap_layer(
 ) -> DataFrame:
     """Heatmap layers written with one folder per measure; returns the rows as written."""
     out = out_dir or work_dir(spark, "layers")
-    layers.write_layers(heatmap_rows(spark, data_dir, required_fields), out)
-    return spark.read.parquet(out).select(*HEATMAP_COLUMNS)
+    rows = heatmap_rows(spark, data_dir, required_fields)
+    layers.write_layers(rows, out)
+    return spark.read.schema(rows.schema).parquet(out).select(*HEATMAP_COLUMNS)
 
 
 def measure_completeness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ a retried task simply publishes again.
 from __future__ import annotations
 
 import io
+import lzma
 import os
 import uuid
 import zipfile
@@ -64,7 +65,7 @@ def check_archive(content: bytes) -> str | None:
             bad = zf.testzip()
             if bad is not None:
                 return f"checksum mismatch in {bad}"
-    except (zipfile.BadZipFile, zlib.error, EOFError, OSError, ValueError, NotImplementedError) as exc:
+    except (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, ValueError, RuntimeError) as exc:
         return f"{type(exc).__name__}: {exc}"
     return None
 

@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 
 # Text an HTML parser does not read as markup: comments and script bodies.
 NON_MARKUP = r"(?is)<!--.*?-->|<script\b.*?</script\s*>"
-# An <a> tag's href attribute value: double-quoted, single-quoted or bare.
-ANCHOR_HREF = r"""(?is)<a\s(?:[^>]*?\s)?href\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)"""
+# The first href attribute of an <a> tag.  Attributes before it are read whole, so that a quoted
+# value can hold ">" or "href="; the next one may follow a closing quote directly.
+_VALUE = r"""(?:"[^"]*"|'[^']*'|(?!["'])[^\s>]*)"""
+_OTHER = rf"""(?!href[\s/=>])[^\s/>][^\s/=>]*+(?:\s*+=++\s*+{_VALUE})?+[\s/]*+"""
+ANCHOR_HREF = rf"""(?is)<a[\s/]++(?:{_OTHER})*+href(?=[\s/=>])(?:\s*+=++\s*+({_VALUE}))?+"""
 # Basic character entities decoded in attribute values (&amp; last, so it decodes once).
 ENTITIES = (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&amp;", "&"))
 

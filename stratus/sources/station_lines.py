@@ -31,7 +31,7 @@ from stratus.functions.values import (
     strip_carriage_return,
 )
 from stratus.schema import HOURLY_COLUMNS, LCD_COLUMNS, STANDARD_HEADER, field_name
-from stratus.sources.tables import fence, spread
+from stratus.sources.tables import fence
 
 # Columns of a station file that analyses read, with their output names.
 IDENTITY_FIELDS = {
@@ -156,7 +156,7 @@ def station_lines(
     the chosen columns are carried into the deduplicating shuffle, so a job
     that needs three measures does not hash or move the other thirteen.
     """
-    lines = served_lines(station_files, spread(file_lines, "file_id", "line_no"))
+    lines = served_lines(station_files, file_lines)
     parsed = parse_report_lines(lines, ["file_id", "line_no"], keep_raw=keep_raw)
     keep = ["file_id", "line_no", *(["line"] if keep_raw else []), *identity, *hourly]
     # Copies of a line agree in every column, so a plain distinct removes them;

@@ -28,23 +28,6 @@ class Tables:
         return read_table(self.spark, self.data_dir, name)
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Spread a narrow scan over every core before CPU-heavy per-row work.
-
-    A table stored as a few large row groups scans as a few tasks; parsing it
-    would then use a few cores.  When the scan has fewer partitions than the
-    cluster has cores, rows are redistributed, hashed on ``keys`` when given
-    so that a later grouping on those keys reuses the partitioning.  On large
-    inputs the scan already has more splits than cores and this is a no-op,
-    so the raw rows are never shuffled at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    # The fence keeps the caller's filters above the exchange, where all cores run them.
-    return fence(df.repartition(cores, *keys))
-
-
 def fence(df: DataFrame) -> DataFrame:
     """Keep filters of later steps from being pushed below this point.
 

@@ -35,7 +35,6 @@ from pyspark.sql import functions as F
 from stratus.operators import climate, layers
 from stratus.plans.archives import ARCHIVE_META, LINE_KEYS, with_archive_fields
 from stratus.schema import DEFAULT_REQUIRED_FIELDS, STANDARD_HEADER, field_name, resolve_measures
-from stratus.session import ensure_checkpoint_dir
 from stratus.sources import archives as zips
 from stratus.sources.station_lines import observation_columns, parse_report_lines
 
@@ -96,11 +95,8 @@ class ArchiveStreamProcessor:
         )
 
     def _load(self, spark: SparkSession, name: str) -> DataFrame:
-        """A table written so far, or an empty one of the same shape before its first rows."""
-        path = self.path(name)
-        if os.path.isdir(path) and any(not f.startswith((".", "_")) for f in os.listdir(path)):
-            return spark.read.parquet(path)
-        return spark.createDataFrame([], self._schemas[path])
+        """A table written before in this batch, as it now stands; it may have no rows yet."""
+        return spark.read.schema(self._schemas[self.path(name)]).parquet(self.path(name))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -124,9 +120,13 @@ class ArchiveStreamProcessor:
 
         readable = received.where(F.col("batch_id") == batch_id)
         lines = self._parse(readable).withColumn("batch_id", F.lit(batch_id))
-        self._write_partitions(lines, self.path("lines"), "batch_id")
+        self._write_partitions(lines, self.path("lines"), "year", "batch_id")
 
-        touched = [r.year for r in current.where(F.col("year").isNotNull()).select("year").distinct().collect()]
+        # A stale version and bytes delivered again to the same place change no result.
+        stale = self._load(spark, "arrivals").where((F.col("batch_id") == batch_id) & (F.col("effect") == "stale"))
+        again = self._load(spark, "redeliveries").where((F.col("batch_id") == batch_id) & F.col("same_path"))
+        news = current.join(stale.select("archive_id").union(again.select("archive_id")), "archive_id", "left_anti")
+        touched = [r.year for r in news.where(F.col("year").isNotNull()).select("year").distinct().collect()]
         if touched:
             self._refresh_years(spark, meta, touched)
         self._summarise_years(meta)
@@ -177,7 +177,7 @@ class ArchiveStreamProcessor:
         chosen = latest_archive_versions(meta.where(F.col("year").isin(years))).select(
             "archive_id", F.col("year").alias("archive_year")
         )
-        lines = self._load(spark, "lines").join(chosen, "archive_id")
+        lines = self._load(spark, "lines").where(F.col("year").isin(years)).join(chosen, "archive_id")
         monthly = (
             lines.where(F.col("month").isNotNull())
             .groupBy("archive_year", "lat", "lon", "month")
@@ -254,11 +254,10 @@ def run_archive_stream(
     With ``available_now`` the query processes everything that has landed and
     stops; otherwise it refreshes every ``interval`` and, like a schedule
     without catch-up, runs one batch for whatever arrived while it was busy.
-    The checkpoint defaults to a folder under the session's checkpoint dir.
+    The checkpoint defaults to a hidden folder in ``out_dir``, so every output has its own.
     """
-    spark = stream.sparkSession
     if checkpoint is None:
-        checkpoint = os.path.join(ensure_checkpoint_dir(spark).replace("file:", ""), "archive-stream")
+        checkpoint = os.path.join(out_dir, "_checkpoint")
     writer = stream.writeStream.foreachBatch(ArchiveStreamProcessor(out_dir, required_fields)).option(
         "checkpointLocation", checkpoint
     )
@@ -283,5 +282,15 @@ def ingested_lines(spark: SparkSession, out_dir: str) -> DataFrame:
     )
 
 
+# Logs that can be without rows, and so without files that tell their columns.
+LOG_SCHEMAS = {
+    "arrivals": "archive_id bigint, year int, version int, newest_before int, effect string, batch_id int",
+    "redeliveries": "archive_id bigint, first_id bigint, path string, same_path boolean, batch_id int",
+    "corrupt": "archive_id bigint, path string, published_at timestamp_ntz, year int, error string, batch_id int",
+    "layers": "lat string, lon string, x double, y double, value double, lo double, hi double, norm double, title string, field string",
+}
+
+
 def read_table(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(out_dir, name))
+    reader = spark.read.schema(LOG_SCHEMAS[name]) if name in LOG_SCHEMAS else spark.read
+    return reader.parquet(os.path.join(out_dir, name))

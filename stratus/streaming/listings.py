@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stratus.plans.acquire import DEFAULT_BASE_URL
-from stratus.session import ensure_checkpoint_dir
 from stratus.sources import listings
 
 PAGE_SCHEMA = "page_id bigint, year int, page_url string, fetched_at timestamp_ntz, html string"
@@ -45,11 +44,12 @@ class NewLinkProcessor:
             .where("k = 1")
             .select("year", "url", F.col("page_id").alias("first_page_id"), F.col("fetched_at").alias("first_seen"))
         )
-        if os.path.isdir(self.out) and any(d.startswith("batch_id=") for d in os.listdir(self.out)):
-            seen = spark.read.parquet(self.out).where(F.col("batch_id") < batch_id).select("year", "url")
-            firsts = firsts.join(seen, ["year", "url"], "left_anti")
+        firsts = firsts.withColumn("batch_id", F.lit(batch_id))
+        # Writing no rows makes the table exist, on any storage, before it is first read.
+        firsts.limit(0).write.mode("append").partitionBy("batch_id").parquet(self.out)
+        seen = spark.read.schema(firsts.schema).parquet(self.out).where(F.col("batch_id") < batch_id).select("year", "url")
         (
-            firsts.withColumn("batch_id", F.lit(batch_id))
+            firsts.join(seen, ["year", "url"], "left_anti")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id")
@@ -60,9 +60,8 @@ class NewLinkProcessor:
 def run_new_link_stream(stream: DataFrame, out_dir: str, checkpoint: str | None = None, *, available_now: bool = True,
                         interval: str = "1 minute", base_url: str = DEFAULT_BASE_URL):
     """Start following listing pages into ``out_dir``; returns the streaming query."""
-    spark = stream.sparkSession
     if checkpoint is None:
-        checkpoint = os.path.join(ensure_checkpoint_dir(spark).replace("file:", ""), "listing-stream")
+        checkpoint = os.path.join(out_dir, "_checkpoint")
     writer = stream.writeStream.foreachBatch(NewLinkProcessor(out_dir, base_url)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()

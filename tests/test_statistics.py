@@ -106,7 +106,7 @@ def test_colocation_clusters_follow_chains(spark):
 def test_anomaly_scores_flag_a_spike(spark):
     lines = [obs("A", f"2002-01-{d:02d}T12:00:00", "1", "2", str(40 + (d % 3))) for d in range(1, 32)]
     lines.append(obs("A", "2002-01-15T12:30:00", "1", "2", "95"))  # a made-up faulty reading
-    scored = sites.reading_anomalies(_obs(spark, {1: (f"{BASE}/2002/A.csv", 200, lines)}), min_count=10).collect()
+    scored = sites.reading_anomalies(_obs(spark, {1: (f"{BASE}/2002/A.csv", 200, lines)})).collect()
     flagged = [r.value for r in scored if r.anomaly]
     assert flagged == [95.0]
 
