@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratus.llm.rules import let
-from stratus.llm.storage import free_name, saved
+from stratus.llm.storage import free_name
+from stratus.session import saved
 
 
 def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", run_words: int = 50) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stratus.llm.storage import free_name, saved
+from stratus.llm.storage import free_name
+from stratus.session import saved
 
 ROWS = 50_000  # rows summed in one task
 

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.llm import bpe, context_tree, exact, language, lines, mixing, near, rules, weak_labels
+from stratus.llm import bpe, context_tree, exact, language, lines, mixing, near, rules, substrings, weak_labels
 from stratus.sources.tables import read_table
 
 
@@ -73,3 +73,9 @@ def documents_without_repeated_runs(spark: SparkSession, data_dir: str) -> DataF
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quality score of every document from a classifier trained without labels."""
     return weak_labels.quality_scores(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def documents_without_earlier_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes of each document stand in an earlier one in runs of 50 or more, and a digest of the others."""
+    cut = substrings.without_earlier_strings(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

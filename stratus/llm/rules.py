@@ -7,7 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stratus.llm.storage import free_name, saved
+from stratus.llm.storage import free_name
+from stratus.session import saved
 
 # From lenient to strict; a document fails a rule when its score is above the cut-off.
 CUTOFFS = [4 * 0.75**i for i in range(24)]

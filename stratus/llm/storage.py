@@ -1,25 +1,9 @@
-"""Intermediate tables on storage that every executor shares, and column names that clash with nothing."""
+"""Column names that clash with nothing."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame
 
-from stratus.session import ensure_checkpoint_dir
-
-
-def saved(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` beside the session's checkpoints and read it back.
-
-    The rows are computed once, and a later job reads them from shared storage
-    even when the executors that computed them are gone.
-    """
-    spark = df.sparkSession
-    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
 
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, with underscores added until ``df`` has no such column in any case."""
