@@ -11,7 +11,7 @@ of all reports) reduces to one partial row per task before it is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratus.schema import DEFAULT_REQUIRED_FIELDS, field_name, resolve_measures
@@ -121,3 +121,32 @@ def monthly_station_counts(observations: DataFrame) -> DataFrame:
             F.count_distinct(F.struct(*LOCATION)).alias("n_locations"),
         )
     )
+
+
+COMPASS = "N NNE NE ENE E ESE SE SSE S SSW SW WSW W WNW NW NNW".split()
+
+
+def monthly_anomalies(monthly: DataFrame, value: str = "DryBulbTemperature") -> DataFrame:
+    """How far each monthly mean is from the location's plain mean of that calendar month over all years."""
+    usual = Window.partitionBy("lat", "lon", F.substring("month", 6, 2))
+    normal = F.avg(value).over(usual)
+    return monthly.where(F.col(value).isNotNull()).select(
+        "lat", "lon", "month", F.col(value).alias("value"), normal.alias("normal"),
+        (F.col(value) - normal).alias("anomaly"), F.count("*").over(usual).cast("int").alias("n_years"),
+    )
+
+
+def wind_rose(observations: DataFrame) -> DataFrame:
+    """Share of reports and mean speed per location and wind direction (16 compass points, or ``calm``).
+
+    Directions are angles, so their average says nothing; a direction halfway
+    between two points counts for the clockwise one.
+    """
+    point = F.floor((F.col("WindDirection") + 11.25) / 22.5) % 16
+    sector = F.when(F.col("WindSpeed") == 0, "calm").otherwise(F.get(F.array(*map(F.lit, COMPASS)), point.cast("int")))
+    blowing = (F.col("WindSpeed") > 0) & F.col("WindDirection").between(0, 360)
+    counts = observations.where((F.col("WindSpeed") == 0) | blowing).groupBy("lat", "lon", sector.alias("sector")).agg(
+        F.count("*").alias("n"), F.avg("WindSpeed").alias("mean_speed")
+    )
+    share = F.col("n") / F.sum("n").over(Window.partitionBy("lat", "lon"))
+    return counts.select("lat", "lon", "sector", "n", share.alias("share"), "mean_speed")

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.operators import statistics
+from stratus.operators import climate, statistics
 from stratus.plans import acquire
 from stratus.plans.station_analysis import SITE_MONTH, monthly_averages, observations
 from stratus.schema import HOURLY_COLUMNS, field_name, resolve_measures
@@ -151,3 +151,13 @@ def reading_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
     from stratus.operators import sites
 
     return sites.reading_anomalies(observations(spark, data_dir, _DRY, identity=("date", "station")))
+
+
+def monthly_temperature_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much warmer or colder each month was than usual for its location and time of year."""
+    return climate.monthly_anomalies(monthly_averages(spark, data_dir, "DryBulbTemperature"))
+
+
+def wind_rose(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From which directions and how strongly the wind blows at each location."""
+    return climate.wind_rose(observations(spark, data_dir, resolve_measures("WindSpeed, WindDirection"), identity=("lat", "lon")))
