@@ -225,7 +225,9 @@ def test_climate_cluster_profiles(spark, medium_dir):
         if v is not None:
             per_cal[(lat, lon)][int(month[5:7])].append(v)
     full = {k: [sum(c[m]) / len(c[m]) for m in range(1, 13)] for k, c in per_cal.items() if len(c) == 12}
-    got = station_statistics.climate_clusters(spark, medium_dir).collect()
+    every = station_statistics.climate_clusters(spark, medium_dir).collect()
+    assert sorted(((r.lat, r.lon) for r in every), key=str) == sorted({(lat, lon) for lat, lon, _, _ in rows}, key=str)
+    got = [r for r in every if r.cluster is not None]
     assert {(r.lat, r.lon) for r in got} == set(full)
     k = len({r.cluster for r in got})
     assert 1 <= k <= 6 and all(0 <= r.cluster < 6 and r.distance >= 0 for r in got)
