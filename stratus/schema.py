@@ -70,9 +70,6 @@ HOURLY_COLUMNS: tuple[str, ...] = tuple(LCD_COLUMNS[i] for i in HOURLY_POSITIONS
 
 DEFAULT_REQUIRED_FIELDS = "WindSpeed, BulbTemperature"
 
-# The hot co-located site the data is known to concentrate on.
-HOT_SITE = ("44.7391", "-96.2257")
-
 
 def field_name(column: str) -> str:
     """Measure label used in outputs: the column name without its Hourly prefix."""
