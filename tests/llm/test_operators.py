@@ -69,7 +69,7 @@ def test_earlier_strings(docs, rows):
         gone = {k + d for k, w in enumerate(windows) if w in seen for d in range(50)}
         want[i] = (len(data), len(gone), sum(k - 1 not in gone for k in gone), bytes(b for k, b in enumerate(data) if k not in gone))
         seen.update(windows)
-    got = by_id(substrings.without_earlier_strings(docs, bucket_windows=5000), "n_bytes", "n_removed", "n_spans", "kept")
+    got = by_id(substrings.without_earlier_strings(docs, bucket_size=700), "n_bytes", "n_removed", "n_spans", "kept")
     assert {k: (*v[:3], bytes(v[3])) for k, v in got.items() if k is not None} == want
     assert sum(v[1] for v in want.values()) > 5000
 
