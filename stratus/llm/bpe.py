@@ -37,6 +37,9 @@ class Encoder:
         self.tokenizer.no_padding()
         self.plain_decoder = said.get("decoder") is None
         self.special = re.compile("(" + "|".join(re.escape(x["content"]) for x in said["added_tokens"]) + ")" if said["added_tokens"] else "(?!)()")
+        # An added token that is found as it is written can stand between pieces that are encoded in one call.
+        plain = (x for x in said["added_tokens"] if x["special"] and not any(x[c] for c in ("normalized", "single_word", "lstrip", "rstrip")))
+        self.mark, self.mark_id = next(((x["content"].encode(), x["id"]) for x in plain), (None, None))
         model = said["model"]
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
         self.inner = models.BPE(vocab=model["vocab"], merges=merges)  # for pieces that don't end their word
@@ -55,12 +58,23 @@ class Encoder:
 
     def learn(self, pieces: set[bytes]) -> None:
         short = [p for p in pieces if len(p) <= self.leaf]
-        done = self.tokenizer.encode_batch([p.decode() for p in short], add_special_tokens=False)
-        self.known.update(zip(short, (np.array(e.ids, "<u4").tobytes() for e in done), strict=True))
+        for i in range(0, len(short), 4096):
+            self.learn_short(short[i : i + 4096])
         for p in pieces:
             if len(p) > self.leaf:
                 self.known[p] = np.array(self.long(p.decode()), "<u4").tobytes()
 
+    def learn_short(self, pieces: list[bytes]) -> None:
+        if self.mark:
+            ids = np.array(self.tokenizer.encode_batch_fast([self.mark.join(pieces).decode()], add_special_tokens=False)[0].ids, "<u4")
+            ends = [*(np.flatnonzero(ids == self.mark_id) * 4).tolist(), len(ids) * 4]
+            if len(ends) == len(pieces):  # else a piece spells out the mark
+                packed = ids.tobytes()
+                self.known.update(zip(pieces, (packed[a:b] for a, b in zip([0, *(e + 4 for e in ends[:-1])], ends, strict=True)), strict=True))
+                return
+        done = self.tokenizer.encode_batch([p.decode() for p in pieces], add_special_tokens=False)
+        self.known.update(zip(pieces, (np.array(e.ids, "<u4").tobytes() for e in done), strict=True))
+
     def long(self, piece: str) -> list[int]:
         ids: list[int] = []
         for i, part in enumerate(self.special.split(piece)):
