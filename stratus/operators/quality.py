@@ -22,8 +22,9 @@ from stratus.functions.values import (
     local_time,
     strip_carriage_return,
 )
-from stratus.schema import HOURLY_COLUMNS, field_name
+from stratus.schema import HOURLY_COLUMNS, LCD_COLUMNS, field_name
 from stratus.sources import station_lines as sl
+from stratus.sources.tables import fence
 
 # Lines per chunk when a per-file running maximum is computed in two phases.
 ORDER_CHUNK = 1 << 16
@@ -34,14 +35,14 @@ def quarantine_bad_lines(station_files: DataFrame, file_lines: DataFrame) -> Dat
 
     Reasons, in order: ``bad_header`` (its file lacks the standard header),
     ``malformed`` (too many fields or an unclosed quote), ``bad_date`` (DATE is
-    not a real local time).  ``line`` is the stored text.
+    not a real local time).  ``line`` is the stored text.  Redelivered copies are
+    removed among the bad lines only, so good lines are never shuffled.
     """
     good = sl.header_ok_files(file_lines).distinct().withColumn("header_ok", F.lit(True))
     lines = (
         sl.served_lines(station_files, file_lines)
         .where(~is_blank("line") & ~is_header_line("line"))
         .select("file_id", "line_no", "line")
-        .distinct()
     )
     text = strip_carriage_return("line")
     date = parse_lcd(text, "`STATION` STRING, `DATE` STRING")["DATE"]
@@ -54,6 +55,7 @@ def quarantine_bad_lines(station_files: DataFrame, file_lines: DataFrame) -> Dat
         lines.join(good, "file_id", "left")
         .select("file_id", "line_no", reason.alias("reason"), "line")
         .where(F.col("reason").isNotNull())
+        .distinct()
     )
 
 
@@ -69,16 +71,22 @@ def redelivered_line_chunks(file_lines: DataFrame) -> DataFrame:
 def duplicate_observation_lines(lines: DataFrame) -> DataFrame:
     """Report texts repeated at two or more positions of the same file.
 
-    Candidates are found on a 64-bit hash of the text, so the wide shuffle
-    carries ``(file_id, hash, line_no)`` only; the few candidate groups are then
-    regrouped on the exact text, which keeps the answer exact under collisions.
+    ``lines`` may hold redelivered copies of a position.  Candidates are found on a
+    64-bit hash of the text, so the wide shuffle carries ``(file_id, hash, line_no)``
+    only; the few candidate groups are then regrouped on the exact text, which keeps
+    the answer exact under collisions.
     """
     hashed = lines.select("file_id", "line_no", "line", F.xxhash64("line").alias("h"))
     candidates = (
-        hashed.groupBy("file_id", "h").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("file_id", "h")
+        hashed.groupBy("file_id", "h")
+        .agg(F.min("line_no").alias("first"), F.max("line_no").alias("last"))
+        .where(F.col("first") < F.col("last"))
+        .select("file_id", "h")
     )
     return (
         hashed.join(candidates, ["file_id", "h"], "left_semi")
+        .select("file_id", "line_no", "line")
+        .distinct()
         .groupBy("file_id", "line")
         .agg(F.count(F.lit(1)).cast("int").alias("n_copies"), F.min("line_no").alias("first_line_no"))
         .where(F.col("n_copies") > 1)
@@ -189,16 +197,22 @@ def content_fingerprints(station_files: DataFrame, file_lines: DataFrame) -> Dat
 
     Each distinct ``(line_no, line)`` contributes two independent 64-bit hashes;
     their exact decimal sums, the line count and the byte count identify the
-    content.  Every part is a sum, so it aggregates partially before the shuffle.
+    content.  Redelivered copies are removed on the hashes, so no text is shuffled.
     """
-    lines = sl.served_lines(station_files, file_lines).select("file_id", "line_no", "line").distinct()
-    h1 = F.xxhash64("line_no", "line").cast("decimal(38,0)")
-    h2 = F.xxhash64(F.lit("content"), "line", "line_no").cast("decimal(38,0)")
-    return lines.groupBy("file_id").agg(
+    hashes = file_lines.select(
+        "file_id",
+        "line_no",
+        (F.octet_length("line") + 1).alias("n"),
+        F.xxhash64("line_no", "line").alias("h1"),
+        F.xxhash64(F.lit("content"), "line", "line_no").alias("h2"),
+    )
+    # The fence keeps the join with the served files above the distinct, which
+    # then spreads the lines of one large file over all tasks.
+    return sl.served_lines(station_files, fence(hashes.distinct())).groupBy("file_id").agg(
         F.count(F.lit(1)).alias("n_lines"),
-        F.sum(F.octet_length("line") + 1).alias("n_bytes"),
-        F.sum(h1).alias("h1"),
-        F.sum(h2).alias("h2"),
+        F.sum("n").alias("n_bytes"),
+        F.sum(F.col("h1").cast("decimal(38,0)")).alias("h1"),
+        F.sum(F.col("h2").cast("decimal(38,0)")).alias("h2"),
     )
 
 
@@ -246,3 +260,31 @@ def coordinate_text_variants(observations: DataFrame) -> DataFrame:
         )
         .where(F.size("texts") >= 2)
     )
+
+
+def daily_summary_check(lines: DataFrame) -> DataFrame:
+    """Summaries of day compared with the hourly temperatures of the same station and day.
+
+    ``lines`` are parsed report lines with their stored ``line``; copies may be
+    among them.  A summary is contradicted when an hourly reading lies outside its
+    daily maximum or minimum; this is NULL, unless known to be so, where one of the
+    four temperatures is missing.  Hourly readings are reduced to one row per station
+    and day before the join, so a busy station weighs no more than another.
+    """
+    dated = lines.withColumn("day", local_time("date").cast("date")).where("station is not null and day is not null")
+    degrees = lenient_number("HourlyDryBulbTemperature")
+    hourly = dated.groupBy("station", "day").agg(F.max(degrees).alias("hourly_max"), F.min(degrees).alias("hourly_min"))
+    bounds = {"daily_max": "DailyMaximumDryBulbTemperature", "daily_min": "DailyMinimumDryBulbTemperature"}
+    width = max(LCD_COLUMNS.index(c) for c in bounds.values()) + 1
+    fields = parse_lcd(strip_carriage_return("line"), ", ".join(f"`{c}` STRING" for c in LCD_COLUMNS[:width]))
+    summaries = (
+        dated.where(F.trim("report_type") == "SOD")
+        .select("file_id", "line_no", "station", "day", fields.alias("f"))
+        .select("file_id", "line_no", "station", "day", *[lenient_number(F.col("f")[c]).alias(n) for n, c in bounds.items()])
+        .distinct()
+    )
+    above, below = F.col("hourly_max") > F.col("daily_max"), F.col("hourly_min") < F.col("daily_min")
+    return summaries.join(hourly, ["station", "day"], "left").select(
+        "file_id", "line_no", "station", "day", "daily_max", "daily_min", "hourly_max", "hourly_min",
+        (above | below).alias("contradicted"),
+    )

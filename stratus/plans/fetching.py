@@ -7,10 +7,11 @@ checkpoints (shared storage on a cluster) and return what they wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stratus.plans import acquire
 from stratus.session import work_dir
-from stratus.sources import listings
+from stratus.sources import fetch, listings
 from stratus.sources.tables import Tables
 
 
@@ -95,3 +96,11 @@ def fetch_listing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest snapshot of each listing page of each well-formed run's year."""
     t = Tables(spark, data_dir)
     return acquire.fetch_listing_pages(t.run_requests, t.listing_pages)
+
+
+def scan_saved_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save every crawled listing page as a file below a fresh folder and read the folder back as one page table."""
+    folder = work_dir(spark, "pages")
+    fetch.save_pages(Tables(spark, data_dir).listing_pages, folder)
+    page_id = F.regexp_extract("page_url", r"/(-?\d+)/[^/]*$", 1).cast("bigint")
+    return fetch.read_saved_pages(spark, f"{folder}/*").select(page_id.alias("page_id"), "year", "html")

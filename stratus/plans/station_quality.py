@@ -28,7 +28,8 @@ def redelivered_line_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_observation_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report texts repeated at several positions of one file."""
     t = Tables(spark, data_dir)
-    lines = sl.station_lines(t.station_files, t.file_lines, keep_raw=True, identity=(), hourly=())
+    served = sl.served_lines(t.station_files, t.file_lines)
+    lines = sl.parse_report_lines(served, ["file_id", "line_no"], keep_raw=True)
     return quality.duplicate_observation_lines(lines)
 
 
@@ -67,3 +68,10 @@ def colocated_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 def coordinate_text_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numeric sites written in several coordinate text forms."""
     return quality.coordinate_text_variants(observations(spark, data_dir, (), identity=SITE_MONTH))
+
+
+def daily_summary_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published summaries of day that the station's own hourly temperatures contradict or bear out."""
+    t = Tables(spark, data_dir)
+    served = sl.served_lines(t.station_files, t.file_lines).join(sl.header_ok_files(t.file_lines), "file_id", "left_semi")
+    return quality.daily_summary_check(sl.parse_report_lines(served, ["file_id", "line_no"], keep_raw=True))

@@ -11,9 +11,11 @@ from __future__ import annotations
 
 import urllib.error
 import urllib.request
+import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,14 +79,37 @@ def fetch_urls(addresses: DataFrame, *, timeout: float = 30.0, retries: int = 1,
     return wanted.mapInArrow(_fetcher(timeout, retries), FETCH_SCHEMA)
 
 
+def save_pages(pages: DataFrame, folder: str) -> None:
+    """Write each page's html, unchanged, as ``<page_id>/<year>.html`` below ``folder``; pages without html get no file.
+
+    ``folder`` is a path or an address that every executor can reach.  A file
+    appears under its name only when it is whole, so a repeated task does no harm.
+    """
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, root = fs.FileSystem.from_uri(folder)
+        for batch in batches:
+            for page_id, year, html in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                files.create_dir(f"{root}/{page_id}")
+                part = f"{root}/{page_id}/.{year}-{uuid.uuid4().hex}"
+                with files.open_output_stream(part) as out:
+                    out.write(html)
+                files.move(part, f"{root}/{page_id}/{year}.html")
+            yield pa.RecordBatch.from_arrays([batch.column(0)], ["page_id"])
+
+    stored = pages.where("html is not null").select(F.col("page_id").cast("bigint"), "year", F.col("html").cast("binary"))
+    stored.mapInArrow(write, "page_id bigint").write.format("noop").mode("overwrite").save()
+
+
 def read_saved_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Saved listing pages (``<year>.html``) as ``year, page_url, html``; one row per whole file."""
-    pages = spark.read.text(folder, wholetext=True).select(
-        F.col("_metadata.file_path").alias("page_url"),
-        F.regexp_extract(F.col("_metadata.file_name"), r"^(\d{4})", 1).try_cast("int").alias("year"),
-        F.col("value").alias("html"),
-    )
-    return pages.select(F.xxhash64("page_url").alias("page_id"), "year", "page_url", "html")
+    """Saved listing pages (``<year>.html``) as ``page_id, year, page_url, html``; one row per whole file.
+
+    ``folder`` may hold wildcards, such as ``pages/*`` for a folder per page.
+    Spark's table readers skip empty files; this one gives them an empty text.
+    """
+    pages = spark.createDataFrame(spark.sparkContext.wholeTextFiles(folder), "page_url string, html string")
+    year = F.regexp_extract("page_url", r"/(\d{4})[^/]*$", 1).try_cast("int")
+    return pages.select(F.xxhash64("page_url").alias("page_id"), year.alias("year"), "page_url", "html")
 
 
 def read_station_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -4,9 +4,11 @@ import pytest
 from builders import golden_tables, obs, station_file_text
 
 from stratus.operators import climate
+from stratus.plans import fetching
 from stratus.schema import STANDARD_HEADER, resolve_measures
 from stratus.sources import fetch, listings, results
 from stratus.sources import station_lines as sl
+from stratus.sources.tables import Tables
 
 FIELDS = ["DryBulbTemperature", "WetBulbTemperature", "WindSpeed"]
 
@@ -43,6 +45,21 @@ def test_saved_pages_give_links(spark, tmp_path):
     assert [(r.year, r.href) for r in sorted(links, key=lambda r: r.pos)] == [(2002, "001.csv"), (2002, "002.csv")]
 
 
+@pytest.mark.parametrize("scheme", ["", "file://"])
+def test_pages_keep_their_text_when_saved_and_read_back(spark, tmp_path, scheme):
+    texts = {1: "a\r\nb\n\n", 2: "", 3: None, 4: " \u00fc&amp;\u2028\r", 5: "\ufeff<p>"}
+    pages = spark.createDataFrame([(i, 2000 + i, t) for i, t in texts.items()], "page_id bigint, year int, html string")
+    fetch.save_pages(pages, f"{scheme}{tmp_path}")
+    fetch.save_pages(pages, f"{scheme}{tmp_path}")
+    got = {r.year - 2000: r.html for r in fetch.read_saved_pages(spark, f"{scheme}{tmp_path}/*").collect()}
+    assert got == {i: t for i, t in texts.items() if t is not None}
+
+
+def test_saved_pages_of_the_given_tables(spark, small_dir):
+    given = Tables(spark, small_dir).listing_pages.where("html is not null").select("page_id", "year", "html")
+    assert sorted(fetching.scan_saved_pages(spark, small_dir).collect()) == sorted(given.collect())
+
+
 def _golden_csv_folder(tmp_path):
     files = {
         "A.csv": [obs("A", "2002-01-01T00:53:00", "40.5", "-73.9", "10", "8", "5"),
