@@ -189,6 +189,19 @@ def test_language_model_scores(docs, rows):
         assert got[i][3] == pytest.approx(base) and got[i][4] < 0
 
 
+def test_scores_use_every_context_of_the_corpus(docs, rows):
+    def keys(texts):
+        data = "".join(texts).encode()
+        return context_tree._keys(np.frombuffer(data, np.uint8), np.cumsum([0, *(len(t.encode()) for t in texts)]))[0]
+
+    names, n = np.unique(keys([small(t) for i, t, *_ in rows if i is not None and i % 5]), return_counts=True)
+    tree = context_tree.ContextTree(names, n)
+    want = {i: tree.score(keys([small(t)])).sum() for i, t, *_ in rows}
+    for most, buckets in ((64, 3), (1 << 20, 8)):
+        got = by_id(context_tree.score_documents(docs, docs.where("doc_id % 5 > 0"), most_contexts=most, buckets=buckets), "score")
+        assert got == pytest.approx(want, rel=1e-5)
+
+
 def test_next_byte_probabilities_add_up():
     data = np.frombuffer(b"the cat sat on the mat and the rat sat on the cat", np.uint8)
     keys, _ = context_tree._keys(data, np.array([0, len(data)]))
