@@ -13,17 +13,18 @@ from stratus.session import saved
 def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", run_words: int = 50) -> DataFrame:
     """(id, removed): for each document with later copies of earlier lines, the places (from 0) of those lines.
 
-    The guarantee: of any run of whole lines with ``run_words`` words or more that also
+    The guarantee: any run of whole lines with ``run_words`` words or more that also
     stands earlier, in a document with a smaller id or higher up in the same one,
-    a part of at least half as many words is found; a line that is as long by
-    itself is always found whole.
+    is found whole.  Of shorter runs, those around a shared fingerprint are found.
 
     A gram is a line with those that start within the next ``run_words`` / 2 words.
     Of the grams that start within so many words of a line, the one with the smallest
     hash is a fingerprint; since it depends on the run alone, both copies choose
     the same.  Each fingerprint is laid beside its earliest occurrence, and the
-    match is extended line by line both ways.  Only lines that are equal to an
-    earlier line go, so the first copy of everything stays.
+    match is extended line by line both ways.  That occurrence may have other
+    neighbours than a later one, so :func:`_long_runs` then looks up whole runs.
+    Only lines that are equal to an earlier line go, so the first copy of
+    everything stays.
     """
     half = run_words // 2
     lines = docs.select(F.col(id_col).alias("id"), F.posexplode(F.split(F.coalesce(F.col(text_col), F.lit("")), "\n", -1)).alias("place", "line"))
@@ -38,8 +39,9 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     least = F.min(F.when(F.col("gram").isNotNull(), F.struct("gram", "n"))).over(window)
     prints = lines.select("id", least.alias("x")).where("x is not null").select("id", "x.*").distinct()
     first = prints.groupBy("gram").agg(F.min(F.struct("id", "n")).alias("first"), F.count("*").alias("copies")).where("copies > 1")
-    matches = prints.join(first, "gram").where("id <> first.id or n <> first.n")
-    matches = saved(matches.select("id", "n", F.col("first.id").alias("source"), (F.col("n") - F.col("first.n")).alias("shift")), "matches")
+    shared = prints.join(first, "gram").select("id", "n", F.col("first.id").alias("source"), (F.col("n") - F.col("first.n")).alias("shift"))
+    shared = saved(shared, "matches")
+    matches = shared.where("id <> source or shift <> 0")
 
     beside = lines.select("id", "n", "place", "hash").join(matches.select("id", "source", "shift").distinct(), "id")
     earlier = lines.select(F.col("id").alias("source"), F.col("n").alias("m"), "hash")
@@ -48,7 +50,30 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     along = Window.partitionBy("id", "source", "shift").orderBy("n")
     runs = equal.withColumn("run", F.col("n") - F.row_number().over(along))
     whole = Window.partitionBy("id", "source", "shift", "run")
-    return runs.withColumn("found", F.max("found").over(whole)).where("found = 1").groupBy("id").agg(F.collect_set("place").alias("removed"))
+    around = runs.withColumn("found", F.max("found").over(whole)).where("found = 1").select("id", "place")
+    # Both copies of a long run hold the same fingerprint, so other documents have none.
+    long = _long_runs(lines.join(shared.select("id").distinct(), "id", "left_semi"), run_words)
+    return around.union(long).groupBy("id").agg(F.collect_set("place").alias("removed"))
+
+
+def _long_runs(lines: DataFrame, run_words: int) -> DataFrame:
+    """(id, place) of the lines in runs of ``run_words`` words or more that stand earlier in any document.
+
+    From each line on, and back from each line, the shortest run with so many words
+    is looked up by its hash.  Together these cover every line of a longer run.
+    """
+    lines = lines.withColumn("end", F.col("start") + F.col("words"))
+    ahead = Window.partitionBy("id").orderBy("start").rangeBetween(0, run_words - 1)
+    back = Window.partitionBy("id").orderBy("end").rangeBetween(1 - run_words, 0)
+    run = lambda over: F.struct(F.xxhash64(F.collect_list("hash").over(over)).alias("run"), F.min("n").over(over).alias("n"), F.collect_list("place").over(over).alias("places"))
+    forward = F.when(F.max("end").over(ahead) - F.col("start") >= run_words, run(ahead))
+    # A run back from a line that is also the shortest from its own first line on is there already.
+    backward = F.when(F.col("start") - F.min("start").over(back) >= run_words, run(back))
+    found = lines.select("id", forward.alias("forward"), backward.alias("backward")).select("id", F.explode(F.array("forward", "backward")).alias("x"))
+    found = saved(found.where("x is not null").select("id", "x.*"), "runs")
+    first = found.groupBy("run").agg(F.min(F.struct("id", "n")).alias("first"), F.count("*").alias("copies")).where("copies > 1")
+    later = found.join(first, "run").where("id <> first.id or n <> first.n")
+    return later.select("id", F.explode("places").alias("place")).distinct()
 
 
 def without_repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", run_words: int = 50, count_as: str | None = None) -> DataFrame:

@@ -155,6 +155,21 @@ def test_repeated_runs_of_lines(spark, docs, rows):
     assert got[None] == "no id at all"
 
 
+def test_long_runs_go_whole_whatever_their_lines_match(spark):
+    """Made-up lines; a common line inside a repeated passage has its first copy elsewhere."""
+    r = random.Random(9)
+    line = lambda n: " ".join("".join(r.choices("abcdefgh", k=7)) for _ in range(n))
+    data, want, stay = [], {}, {}
+    for case in range(0, 400, 4):
+        x, b, y = (line(n) for n in r.choice([(20, 30, 20), (30, 10, 30), (5, 40, 12), (45, 30, 4)]))
+        texts = [[line(9), b, line(9)], [line(9), x, b, y, line(9)], [line(9), x, b, y, line(9)]]
+        data += [(case + i, "\n".join(t)) for i, t in enumerate(texts)]
+        want[case], want[case + 2], stay[case + 1] = data[-3][1], texts[2][0] + "\n" + texts[2][-1], (x, y)
+    got = by_id(lines.without_repeated_runs(spark.createDataFrame(data, "doc_id bigint, text string")), "text")
+    assert {i: got[i] for i in want} == want
+    assert all(x in got[i] and y in got[i] for i, (x, y) in stay.items())
+
+
 def test_tokens_are_those_of_the_library(docs, rows):
     from tokenizers import Tokenizer
 
