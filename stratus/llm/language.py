@@ -37,18 +37,16 @@ def _grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 class BitSlicedFilter:
-    """A Bloom filter for each of up to 64 languages, stored slot by slot.
+    """A Bloom filter for each language, stored slot by slot.
 
-    A slot holds one bit per language.  The AND of an n-gram's slots is the set
+    A slot holds one bit per language, in as many 64-bit words as that takes.  The AND of an n-gram's slots is the set
     of all languages that contain it, found with as many reads as one filter
     takes.
     """
 
     def __init__(self, languages: list[str], bits: int = 20, hashes: int = 2):
-        if len(languages) > 64:
-            raise ValueError("at most 64 languages fit one slot")
         self.languages, self.bits, self.hashes = languages, bits, hashes
-        self.slots = np.zeros(1 << bits, np.uint64)
+        self.slots = np.zeros((max(1, -(-len(languages) // 64)), 1 << bits), np.uint64)
 
     def _places(self, keys: np.ndarray) -> list[np.ndarray]:
         h = mix(keys)
@@ -56,18 +54,19 @@ class BitSlicedFilter:
 
     def add(self, language: int, keys: np.ndarray) -> None:
         for at in self._places(keys):
-            self.slots[at] |= np.uint64(1 << language)
+            self.slots[language // 64, at] |= np.uint64(1 << language % 64)
 
     def masks(self, keys: np.ndarray) -> np.ndarray:
+        """The languages of each n-gram, one row for every 64 languages."""
         first, *rest = self._places(keys)
-        out = self.slots[first]
+        out = self.slots[:, first]
         for at in rest:
-            out &= self.slots[at]
+            out &= self.slots[:, at]
         return out
 
     def false_positives(self) -> np.ndarray:
         """For each language, the share of foreign n-grams that its filter claims to hold."""
-        return np.array([((self.slots >> np.uint64(i)) & np.uint64(1)).mean() ** self.hashes for i in range(len(self.languages))])
+        return np.array([((self.slots[i // 64] >> np.uint64(i % 64)) & np.uint64(1)).mean() ** self.hashes for i in range(len(self.languages))])
 
 
 def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", texts_per_language: int = 4000, grams_per_language: int = 12_000) -> BitSlicedFilter:
@@ -81,7 +80,7 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
     language are not used.
     """
     labelled = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang")).where("text is not null and lang is not null")
-    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(64).collect()}
+    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()}
     languages = list(sizes)  # the commonest first
     if not languages:
         return BitSlicedFilter([])
@@ -125,7 +124,7 @@ def identify(docs: DataFrame, model: BitSlicedFilter, id_col: str = "doc_id", te
     with most labelled texts and score 0.  Rows with null or repeated ids get a row each.
     """
     kind = docs.schema[id_col].dataType.simpleString()
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # 8 MB whatever the corpus
+    shared = docs.sparkSession.sparkContext.broadcast(model)  # 8 MB for every 64 languages, whatever the corpus
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
@@ -137,7 +136,7 @@ def identify(docs: DataFrame, model: BitSlicedFilter, id_col: str = "doc_id", te
                 masks, n = model.masks(keys), np.diff(first)
                 hits = np.empty((len(names), len(n)))
                 for i in range(len(names)):
-                    sums = np.r_[0, np.cumsum((masks >> np.uint64(i)) & np.uint64(1), dtype=np.int64)]
+                    sums = np.r_[0, np.cumsum((masks[i // 64] >> np.uint64(i % 64)) & np.uint64(1), dtype=np.int64)]
                     hits[i] = sums[first[1:]] - sums[first[:-1]]
                 if model.languages:
                     hits = np.maximum((hits - wrong * n) / (1 - wrong), 0)

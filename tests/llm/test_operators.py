@@ -191,6 +191,16 @@ def test_languages_of_unseen_texts(docs, rows):
     assert {v for v, _ in by_id(language.identify(docs, language.train(docs.where("false"))), "lang_pred", "score").values()} == {"und"}
 
 
+def test_more_than_64_languages(spark):
+    """Made-up languages, each with syllables of its own."""
+    r = random.Random(4)
+    syllables = {f"l{k:02}": ["".join(r.choices("abcdefghijklmnopqrstuvwxyz", k=3)) for _ in range(6)] for k in range(70)}
+    data = [(i, " ".join("".join(r.choices(syllables[lang], k=2)) for _ in range(80)), lang) for i, lang in enumerate([*syllables] * 4)]
+    made_up = spark.createDataFrame(data, "doc_id bigint, text string, lang string")
+    got = by_id(language.identify(made_up, language.train(made_up.where("doc_id < 210"))), "lang_pred")
+    assert got == {i: lang for i, _, lang in data}
+
+
 def test_language_model_scores(docs, rows):
     training = [small(t) for i, t, *_ in rows if i is not None and i % 5]
     counts = Counter(w for t in training for w in [*WORD.findall(t), None])
