@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.llm import bpe, context_tree, exact, language, lines, mixing, near, rules, substrings, weak_labels
+from stratus.llm import bpe, context_tree, exact, language, lines, mixing, near, rules, substrings, toxicity, weak_labels
 from stratus.sources.tables import read_table
 
 
@@ -79,3 +79,11 @@ def documents_without_earlier_strings(spark: SparkSession, data_dir: str) -> Dat
     """How many bytes of each document stand in an earlier one in runs of 50 or more, and a digest of the others."""
     cut = substrings.without_earlier_strings(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A toxicity score of every document; a fifth of the labels is held out from training."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, data_dir, "labels").where(_remainder(5) != 0).select("doc_id", "toxic")
+    scores = toxicity.toxicity_scores(documents, labels)
+    return scores.select("doc_id", (_remainder(5) == 0).alias("held_out"), "score", "predicted")
