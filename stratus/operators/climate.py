@@ -24,15 +24,17 @@ def measure_fields(required_fields: str | None = DEFAULT_REQUIRED_FIELDS) -> lis
     return [field_name(c) for c in resolve_measures(required_fields)]
 
 
-def monthly_averages(observations: DataFrame, fields: list[str]) -> DataFrame:
+def monthly_averages(observations: DataFrame, fields: list[str], by: tuple[str, ...] = ()) -> DataFrame:
     """Mean of each measure per ``(lat, lon, month)``, skipping NULLs measure by measure.
 
+    ``by`` names columns, such as a run or a year folder, whose reports are kept apart.
+
     Rows without a month (unreadable dates) do not contribute.  A group whose
     values are all missing for a measure keeps its row with a NULL mean.
     """
     return (
         observations.where(F.col("month").isNotNull())
-        .groupBy(*LOCATION, "month")
+        .groupBy(*by, *LOCATION, "month")
         .agg(*[F.avg(f).alias(f) for f in fields])
     )
 
@@ -50,9 +52,9 @@ def monthly_series(monthly: DataFrame, fields: list[str]) -> DataFrame:
     )
 
 
-def location_means(monthly: DataFrame, fields: list[str]) -> DataFrame:
-    """Unweighted mean of each location's monthly means (mean of means, not pooled)."""
-    return monthly.groupBy(*LOCATION).agg(
+def location_means(monthly: DataFrame, fields: list[str], by: tuple[str, ...] = ()) -> DataFrame:
+    """Unweighted mean of each location's monthly means (mean of means, not pooled), apart for each ``by``."""
+    return monthly.groupBy(*by, *LOCATION).agg(
         F.count(F.lit(1)).cast("int").alias("n_months"),
         *[F.avg(f).alias(f) for f in fields],
     )
@@ -85,9 +87,9 @@ def location_observations(observations: DataFrame, raw_columns: list[str]) -> Da
     )
 
 
-def unpivot_measures(means: DataFrame, fields: list[str]) -> DataFrame:
-    """One row per ``(field, lat, lon)`` from the wide location means, NULL values kept."""
-    return means.unpivot(LOCATION, fields, "field", "value").select("field", *LOCATION, "value")
+def unpivot_measures(means: DataFrame, fields: list[str], by: tuple[str, ...] = ()) -> DataFrame:
+    """One row per ``(field, lat, lon)``, and ``by``, from the wide location means, NULL values kept."""
+    return means.unpivot([*by, *LOCATION], fields, "field", "value").select(*by, "field", *LOCATION, "value")
 
 
 def measure_completeness(observations: DataFrame, fields: dict[str, str]) -> DataFrame:

@@ -26,16 +26,17 @@ def field_layers(long_means: DataFrame) -> DataFrame:
     )
 
 
-def point_layer(long_means: DataFrame) -> DataFrame:
+def point_layer(long_means: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Numeric map points: x = longitude, y = latitude, with a WKT ``POINT (x y)``.
 
     Rows with a missing value or a coordinate that is not a plain number are
     left out.  Coordinate texts that differ only in form remain separate rows.
+    ``by`` names further columns to keep, such as a run whose layers are its own.
     """
     x = lenient_number("lon")
     y = lenient_number("lat")
     return (
-        long_means.select("field", "lat", "lon", x.alias("x"), y.alias("y"), "value")
+        long_means.select(*by, "field", "lat", "lon", x.alias("x"), y.alias("y"), "value")
         .where(F.col("value").isNotNull() & F.col("x").isNotNull() & F.col("y").isNotNull())
         .withColumn(
             "wkt",
@@ -44,18 +45,18 @@ def point_layer(long_means: DataFrame) -> DataFrame:
     )
 
 
-def heatmap_layer(points: DataFrame) -> DataFrame:
-    """Each point's value scaled linearly between its field's minimum and maximum.
+def heatmap_layer(points: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Each point's value scaled linearly between its field's minimum and maximum, apart for each ``by``.
 
     ``norm`` is ``(value - lo) / (hi - lo)``, and 0 when a field has a single
     distinct value; ``title`` names the layer.
     """
-    bounds = points.groupBy("field").agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
+    bounds = points.groupBy(*by, "field").agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
     span = F.col("hi") - F.col("lo")
     return (
-        points.join(bounds, "field")
+        points.join(bounds, [*by, "field"])
         .select(
-            "field", "lat", "lon", "x", "y", "value", "lo", "hi",
+            *by, "field", "lat", "lon", "x", "y", "value", "lo", "hi",
             F.when(span == 0, F.lit(0.0)).otherwise((F.col("value") - F.col("lo")) / span).alias("norm"),
             F.concat(F.col("field"), F.lit(" Heatmap")).alias("title"),
         )

@@ -16,7 +16,9 @@ the link table, so the year join broadcasts the run side when it fits.
 from __future__ import annotations
 
 import os
+import re
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -53,8 +55,10 @@ def file_manifest(run_requests: DataFrame, pages: DataFrame) -> DataFrame:
 
 def validate_run_requests(run_requests: DataFrame, pages: DataFrame) -> DataFrame:
     """Whether each run can fetch, the first failing check, its link count and whether its fields select anything."""
-    counts = file_manifest(run_requests, pages).groupBy("run_id").agg(F.count(F.lit(1)).alias("n_found"))
-    runs = _checked_runs(run_requests).join(counts, "run_id", "left")
+    # A run's addresses differ only in their link, so a year's distinct links are counted once for all runs.
+    links = listings.data_file_links(listings.listing_page_links(pages))
+    counts = links.groupBy("year").agg(F.count_distinct("href").alias("n_found"))
+    runs = _checked_runs(run_requests).join(counts, "year", "left")
     n_links = F.when(F.col("param_problem").isNull(), F.coalesce(F.col("n_found"), F.lit(0)))
     problem = F.coalesce(
         F.col("param_problem"), F.when(n_links < F.col("num_files"), F.lit("too_few_files"))
@@ -185,16 +189,24 @@ def publish_run_archives(plan: DataFrame, file_lines: DataFrame, publish_root: s
         packed.select("archive_path", "run_id", "requested_at").distinct()
         .withColumn("k", F.row_number().over(last)).where("k = 1").select("archive_path", "run_id")
     )
-    same_name = F.row_number().over(Window.partitionBy("archive_path", "file_name").orderBy("file_id"))
-    members = packed.join(winners, ["archive_path", "run_id"]).withColumn("k", same_name).select(
-        F.regexp_replace("archive_path", "^/+", "").alias("archive"),
+    files = packed.join(winners, ["archive_path", "run_id"])
+    return write_run_archives(files.withColumn("archive", F.regexp_replace("archive_path", "^/+", "")), file_lines, publish_root)
+
+
+def write_run_archives(files: DataFrame, file_lines: DataFrame, root: str) -> DataFrame:
+    """Write the files (``archive, file_name, file_id``) as zip archives below ``root``.
+
+    Of files of one name, the second is written as ``copy-2-<name>`` and so on.
+    """
+    same_name = F.row_number().over(Window.partitionBy("archive", "file_name").orderBy("file_id", "url"))
+    members = files.withColumn("k", same_name).select(
+        "archive",
         F.when(F.col("k") == 1, F.col("file_name"))
         .otherwise(F.concat(F.lit("copy-"), "k", F.lit("-"), "file_name")).alias("member"),
         "file_id",
     )
     lines = file_lines.join(members.select("file_id").distinct(), "file_id", "left_semi").select("file_id", "line_no", "line").distinct()
-    member_lines = members.join(lines, "file_id", "left").select("archive", "member", "line_no", "line")
-    return write_zip_archives(member_lines, publish_root)
+    return write_zip_archives(members.join(lines, "file_id", "left").select("archive", "member", "line_no", "line"), root)
 
 
 def acquire_archives(
@@ -318,17 +330,13 @@ def next_versions(spark: SparkSession, root: str) -> DataFrame:
     name immutable: readers, file streams included, never see a name reused
     for other content.  Years with nothing published are absent (version 1).
     """
-    import re
-
-    rows = []
-    base = os.path.join(root, "lcd")
-    if os.path.isdir(base):
-        for year in os.listdir(base):
-            names = os.listdir(os.path.join(base, year)) if year.isdigit() else []
-            found = [int(m.group(1)) for n in names if (m := re.match(rf"{year}-v(\d+)-b\d+\.zip$", n))]
-            if found:
-                rows.append((int(year), max(found) + 1))
-    return spark.createDataFrame(rows, "year int, version int")
+    files, base = fs.FileSystem.from_uri(root)
+    listed = files.get_file_info(fs.FileSelector(f"{base}/lcd", recursive=True, allow_not_found=True))
+    versions: dict[int, int] = {}
+    for info in listed:
+        if m := re.search(r"/(\d+)/\1-v(\d+)-b\d+\.zip$", info.path):
+            versions[int(m[1])] = max(versions.get(int(m[1]), 0), int(m[2]) + 1)
+    return spark.createDataFrame(sorted(versions.items()), "year int, version int")
 
 
 def publish_packed(plan: DataFrame, file_lines: DataFrame, root: str) -> DataFrame:
@@ -350,13 +358,23 @@ def publish_packed(plan: DataFrame, file_lines: DataFrame, root: str) -> DataFra
 
 
 def pack_archives(station_files: DataFrame, file_lines: DataFrame, out_dir: str | None = None) -> DataFrame:
-    """Pack the served files of each year into bounded zip archives; write them when ``out_dir`` is given."""
+    """Pack the served files of each year into bounded zip archives; write them when ``out_dir`` is given.
+
+    Files that can't be packed are then listed in the table ``_left_out`` beside them.
+    """
     plan = pack_plan(station_files, file_lines)
     if out_dir is not None:
         publish_packed(plan, file_lines, out_dir)
+        files_left_out(station_files).write.mode("overwrite").parquet(os.path.join(out_dir, "_left_out"))
     return plan
 
 
+def files_left_out(station_files: DataFrame) -> DataFrame:
+    """Served files that no archive can hold, with the reason: no year folder or no plain file name in their address."""
+    reason = F.when(year_folder("url").isNull(), "no year folder").when(listings.file_name(F.col("url")).isNull(), "bad file name")
+    return served_files(station_files).select("file_id", "url", reason.alias("reason")).where("reason is not null")
+
+
 def fetch_listing_pages(run_requests: DataFrame, pages: DataFrame) -> DataFrame:
     """The latest served snapshot of each listing page of each well-formed run's year.
 

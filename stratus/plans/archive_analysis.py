@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stratus.plans import archives
+from stratus.plans import archives, versions
 from stratus.session import work_dir
 from stratus.sources import archives as zips
 from stratus.sources.tables import Tables
@@ -41,6 +41,11 @@ def latest_archive_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return archives.latest_archive_versions(_drops(spark, data_dir))
 
 
+def archive_version_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each republished version changed against the one before."""
+    return versions.version_changes(_drops(spark, data_dir))
+
+
 def archive_monthly_averages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Monthly averages per archive year from the newest versions, written partitioned by archive year.
 

@@ -15,8 +15,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stratus.functions.csv import is_malformed
+from stratus.functions.values import is_blank, is_header_line, local_time
 from stratus.operators import climate, layers
-from stratus.schema import DEFAULT_REQUIRED_FIELDS, STANDARD_HEADER, resolve_measures
+from stratus.schema import DEFAULT_REQUIRED_FIELDS, resolve_measures
 from stratus.sources import archives as zips
 from stratus.sources.station_lines import observation_columns, parse_report_lines
 
@@ -99,12 +101,7 @@ def chosen_archives(archive_drops: DataFrame) -> DataFrame:
 
 def data_member_lines(archives: DataFrame) -> DataFrame:
     """Lines of the data members with the standard header, in every readable archive given."""
-    lines = zips.unpack_archives(archives)
-    good = (
-        lines.where((F.col("line_no") == 1) & (F.col("line") == F.lit(STANDARD_HEADER)))
-        .select("archive_id", "member")
-    )
-    return lines.join(good, ["archive_id", "member"], "left_semi")
+    return zips.member_lines(archives).where("header_ok").drop("header_ok")
 
 
 def archive_observations(
@@ -163,13 +160,15 @@ def write_archive_monthly_averages(archive_drops: DataFrame, out_dir: str,
 
 def bad_archive_lines(archives: DataFrame) -> DataFrame:
     """Lines of good data members that cannot enter the analysis: malformed, or with an unreadable date."""
-    from stratus.functions.csv import is_malformed
-    from stratus.functions.values import is_blank, is_header_line, local_time
+    return bad_report_lines(data_member_lines(archives), LINE_KEYS)
+
 
-    lines = data_member_lines(archives).where(~is_blank("line") & ~is_header_line("line"))
+def bad_report_lines(lines: DataFrame, keys: list[str]) -> DataFrame:
+    """Report lines that cannot enter the analysis, with their ``keys`` and the reason."""
+    lines = lines.where(~is_blank("line") & ~is_header_line("line"))
     date = F.from_csv(F.col("line"), "`STATION` STRING, `DATE` STRING", {"escape": '"'})["DATE"]
     reason = F.when(is_malformed(F.col("line")), F.lit("malformed")).when(local_time(date).isNull(), F.lit("bad_date"))
-    return lines.select(*LINE_KEYS, reason.alias("reason"), "line").where(F.col("reason").isNotNull())
+    return lines.select(*keys, reason.alias("reason"), "line").where(F.col("reason").isNotNull())
 
 
 def archive_year_inventory(archive_drops: DataFrame) -> DataFrame:

@@ -49,8 +49,7 @@ named AS (
 ),
 manifest_names AS (
   SELECT run_id, year, url,
-         CASE WHEN regexp_matches(seg, '%($|.$|[^0-9A-Fa-f]|[0-9A-Fa-f][^0-9A-Fa-f])') THEN NULL
-              WHEN contains(url_decode(seg), '/') OR contains(url_decode(seg), '\\')
+         CASE WHEN contains(url_decode(seg), '/') OR contains(url_decode(seg), '\\')
                    OR url_decode(seg) IN ('.', '..') THEN NULL
               ELSE url_decode(seg) END AS file_name
   FROM named

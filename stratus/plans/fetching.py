@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.plans import acquire
+from stratus.plans import acquire, mirror, run_maps
 from stratus.session import work_dir
 from stratus.sources import fetch, listings
 from stratus.sources.tables import Tables
@@ -61,6 +61,18 @@ def run_acquire_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return acquire.run_acquire_summary(t.run_requests, t.listing_pages, t.station_files)
 
 
+def fetch_and_map_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every run from its request to its map layers, with its outputs below a fresh folder."""
+    t = Tables(spark, data_dir)
+    return run_maps.fetch_and_map_runs(t.run_requests, t.listing_pages, t.station_files, t.file_lines, work_dir(spark, "runs"))
+
+
+def plan_mirror_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which listed files to fetch, refresh or keep, and which held ones are gone."""
+    t = Tables(spark, data_dir)
+    return mirror.plan_refresh(t.listing_pages, t.station_files)
+
+
 def dead_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Data links the host does not serve successfully."""
     t = Tables(spark, data_dir)

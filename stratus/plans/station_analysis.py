@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stratus.operators import climate, layers
+from stratus.operators import climate, layers, surface
 from stratus.schema import DEFAULT_REQUIRED_FIELDS, HOURLY_COLUMNS, field_name, resolve_measures
 from stratus.sources import station_lines as sl
 from stratus.session import work_dir
@@ -124,6 +124,11 @@ def heatmap_layer(
     return spark.read.schema(rows.schema).parquet(out).select(*HEATMAP_COLUMNS)
 
 
+def heatmap_surface(spark: SparkSession, data_dir: str, radius_km: float = 300.0) -> DataFrame:
+    """Each measure on a one-degree grid, estimated from the locations around each grid point."""
+    return surface.heatmap_surface(point_layer(spark, data_dir), radius_km)
+
+
 def measure_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reports per location and month, and how many carry each default measure."""
     measures = resolve_measures(DEFAULT_REQUIRED_FIELDS)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.operators import climate, statistics
+from stratus.operators import climate, neighbours, statistics
 from stratus.plans import acquire
 from stratus.plans.station_analysis import SITE_MONTH, monthly_averages, observations
 from stratus.schema import HOURLY_COLUMNS, field_name, resolve_measures
@@ -158,6 +158,11 @@ def monthly_temperature_anomalies(spark: SparkSession, data_dir: str) -> DataFra
     return climate.monthly_anomalies(monthly_averages(spark, data_dir, "DryBulbTemperature"))
 
 
+def neighbour_bias_check(spark: SparkSession, data_dir: str, radius_km: float = 50.0) -> DataFrame:
+    """Each station's monthly difference from the stations around it at the same hours."""
+    return neighbours.neighbour_bias(observations(spark, data_dir, _DRY, identity=(*SITE_MONTH, "station")), radius_km)
+
+
 def wind_rose(spark: SparkSession, data_dir: str) -> DataFrame:
     """From which directions and how strongly the wind blows at each location."""
     return climate.wind_rose(observations(spark, data_dir, resolve_measures("WindSpeed, WindDirection"), identity=("lat", "lon")))

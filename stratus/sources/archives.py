@@ -13,22 +13,23 @@ from __future__ import annotations
 
 import io
 import lzma
-import os
 import uuid
 import zipfile
 import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from stratus.schema import STANDARD_HEADER
 
 # Rows per Arrow batch emitted by the readers.
 BATCH_ROWS = 8192
 
-LINE_SCHEMA = "archive_id bigint, member string, line_no int, line string"
+LINE_SCHEMA = "archive_id bigint, member string, line_no int, line string, header_ok boolean"
 MEMBER_SCHEMA = "archive_id bigint, member string, is_dir boolean, n_lines bigint, first_line string, n_blank bigint, n_header bigint"
 STATUS_SCHEMA = "archive_id bigint, readable boolean, error string"
 
@@ -86,11 +87,11 @@ def archive_status(archives: DataFrame) -> DataFrame:
     return archives.select("archive_id", "content").mapInArrow(_archive_status, STATUS_SCHEMA)
 
 
-def _line_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _line_batches(batches: Iterator[pa.RecordBatch], every_member: bool) -> Iterator[pa.RecordBatch]:
     schema = pa.schema(
-        [("archive_id", pa.int64()), ("member", pa.string()), ("line_no", pa.int32()), ("line", pa.string())]
+        [("archive_id", pa.int64()), ("member", pa.string()), ("line_no", pa.int32()), ("line", pa.string()), ("header_ok", pa.bool_())]
     )
-    out: dict[str, list] = {"archive_id": [], "member": [], "line_no": [], "line": []}
+    out: dict[str, list] = {name: [] for name in schema.names}
 
     def flush() -> pa.RecordBatch:
         batch = pa.RecordBatch.from_pydict(out, schema=schema)
@@ -106,27 +107,36 @@ def _line_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 continue
             with zipfile.ZipFile(io.BytesIO(content)) as zf:
                 for info in zf.infolist():
-                    if info.is_dir() or not _is_data_member(info.filename):
+                    if info.is_dir() or not (every_member or _is_data_member(info.filename)):
                         continue
-                    for n, line in enumerate(_split_lines(zf.read(info)), start=1):
+                    lines = _split_lines(zf.read(info))
+                    for n, line in enumerate(lines, start=1):
                         out["archive_id"].append(archive_id)
                         out["member"].append(info.filename)
                         out["line_no"].append(n)
                         out["line"].append(line)
+                        out["header_ok"].append(lines[0] == STANDARD_HEADER)
                         if len(out["line"]) >= BATCH_ROWS:
                             yield flush()
     if out["line"]:
         yield flush()
 
 
-def unpack_archives(archives: DataFrame) -> DataFrame:
-    """Lines of the top-level ``.csv`` members of every readable archive.
+def member_lines(archives: DataFrame, every_member: bool = False) -> DataFrame:
+    """Lines of the top-level ``.csv`` members of every readable archive, or of all its members.
+
+    ``header_ok`` says whether the first line of a line's member is the standard header.
 
     Unreadable archives yield nothing here; :func:`archive_status` names them.
     Filter the archive table first (year, version, id): Spark cannot push a
     predicate through the Python step.
     """
-    return archives.select("archive_id", "content").mapInArrow(_line_batches, LINE_SCHEMA)
+    return archives.select("archive_id", "content").mapInArrow(lambda batches: _line_batches(batches, every_member), LINE_SCHEMA)
+
+
+def unpack_archives(archives: DataFrame) -> DataFrame:
+    """``(archive_id, member, line_no, line)`` of the top-level ``.csv`` members of every readable archive."""
+    return member_lines(archives).drop("header_ok")
 
 
 def _member_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,16 +190,13 @@ def archive_members(archives: DataFrame) -> DataFrame:
     )
 
 
-def unique_temp_name(folder: str, name: str) -> str:
-    return os.path.join(folder, f".{name}.{uuid.uuid4().hex}.tmp")
-
-
 def _zip_writer(root: str):
     """Arrow-batch function writing sorted ``(archive, member, line_no, line)`` rows as zip archives."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, base = fs.FileSystem.from_uri(root)
         written: dict[str, list] = {"archive": [], "n_members": [], "n_bytes": []}
-        state: dict = {"archive": None, "zip": None, "tmp": None, "member": None, "handle": None, "members": 0, "bytes": 0}
+        state: dict = {"archive": None, "zip": None, "out": None, "tmp": None, "member": None, "handle": None, "members": 0, "bytes": 0}
 
         def close_member() -> None:
             if state["handle"] is not None:
@@ -201,8 +208,8 @@ def _zip_writer(root: str):
             if state["zip"] is None:
                 return
             state["zip"].close()
-            final = os.path.join(root, state["archive"])
-            os.replace(state["tmp"], final)
+            state["out"].close()
+            files.move(state["tmp"], f"{base}/{state['archive']}")
             written["archive"].append(state["archive"])
             written["n_members"].append(state["members"])
             written["n_bytes"].append(state["bytes"])
@@ -217,10 +224,11 @@ def _zip_writer(root: str):
             for archive, member, line in rows:
                 if archive != state["archive"]:
                     publish()
-                    final = os.path.join(root, archive)
-                    os.makedirs(os.path.dirname(final), exist_ok=True)
-                    state["tmp"] = unique_temp_name(os.path.dirname(final), os.path.basename(final))
-                    state["zip"] = zipfile.ZipFile(state["tmp"], "w", compression=zipfile.ZIP_DEFLATED)
+                    folder, _, name = f"{base}/{archive}".rpartition("/")
+                    files.create_dir(folder)
+                    state["tmp"] = f"{folder}/.{name}.{uuid.uuid4().hex}.tmp"
+                    state["out"] = files.open_output_stream(state["tmp"])
+                    state["zip"] = zipfile.ZipFile(state["out"], "w", compression=zipfile.ZIP_DEFLATED)
                     state["archive"] = archive
                     state["member"] = None
                 if member != state["member"]:
@@ -244,7 +252,8 @@ def _zip_writer(root: str):
 def write_zip_archives(lines: DataFrame, root: str) -> DataFrame:
     """Write ``(archive, member, line_no, line)`` rows as zip files under ``root``; returns what was published.
 
-    ``archive`` is a path relative to ``root``.  A row with a NULL ``line``
+    ``root`` is a folder or an address that every executor can reach, and
+    ``archive`` a path relative to it.  A row with a NULL ``line``
     creates its member without content (an empty file).  All rows of an
     archive go to one task, sorted by member and position, and are streamed
     into the zip, so memory stays bounded by one Arrow batch.  Each archive is
@@ -258,3 +267,21 @@ def write_zip_archives(lines: DataFrame, root: str) -> DataFrame:
         .sortWithinPartitions("archive", "member", F.col("line_no").asc_nulls_first())
     )
     return ordered.mapInArrow(_zip_writer(root), "archive string, n_members bigint, n_bytes bigint")
+
+
+def read_zip_archives(published: DataFrame, root: str) -> DataFrame:
+    """``published`` rows with the ``content`` of their ``archive`` below ``root``; NULL if it can't be read."""
+    columns = published.schema
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, base = fs.FileSystem.from_uri(root)
+        for batch in batches:
+            for i, archive in enumerate(batch.column("archive").to_pylist()):
+                try:
+                    with files.open_input_stream(f"{base}/{archive}") as f:
+                        content = f.read()
+                except OSError:
+                    content = None
+                yield pa.RecordBatch.from_arrays([*batch.slice(i, 1).columns, pa.array([content], pa.binary())], [*batch.schema.names, "content"])
+
+    return published.mapInArrow(read, StructType([*columns, StructField("content", BinaryType())]))

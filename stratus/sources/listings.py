@@ -17,6 +17,10 @@ NON_MARKUP = r"(?is)<!--.*?-->|<script\b.*?</script\s*>"
 _VALUE = r"""(?:"[^"]*"|'[^']*'|(?!["'])[^\s>]*)"""
 _OTHER = rf"""(?!href[\s/=>])[^\s/>][^\s/=>]*+(?:\s*+=++\s*+{_VALUE})?+[\s/]*+"""
 ANCHOR_HREF = rf"""(?is)<a[\s/]++(?:{_OTHER})*+href(?=[\s/=>])(?:\s*+=++\s*+({_VALUE}))?+"""
+# Where a table row begins (the next piece keeps its tag) or ends; any tag; a listing's times.
+TABLE_ROW = r"(?i)(?=<tr\b)|</(?:tr|table)\s*>"
+TAG = r"""<(?:"[^"]*"|'[^']*'|[^'">])*>"""
+WRITTEN_TIME = r"\d{4}-\d\d-\d\d \d\d:\d\d"
 # Basic character entities decoded in attribute values (&amp; last, so it decodes once).
 ENTITIES = (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&amp;", "&"))
 
@@ -43,6 +47,20 @@ def listing_page_links(pages: DataFrame) -> DataFrame:
     )
 
 
+def dated_links(pages: DataFrame) -> DataFrame:
+    """Every anchor's href (``page_id, year, href``) with ``modified``, the first time in the text of its table row.
+
+    The time is written ``YYYY-MM-DD HH:MM``; it is NULL if the row has none or the
+    first isn't a real time, and for a link outside a table row.
+    """
+    markup = F.regexp_replace(F.col("html"), NON_MARKUP, "")
+    pieces = pages.select("page_id", "year", F.explode(F.split(markup, TABLE_ROW)).alias("piece"))
+    written = F.regexp_extract(F.regexp_replace("piece", TAG, ""), WRITTEN_TIME, 0)
+    modified = F.when(F.col("piece").rlike(r"(?i)^<tr\b") & (written != ""), written.try_cast("timestamp_ntz"))
+    found = pieces.select("page_id", "year", modified.alias("modified"), F.explode(F.regexp_extract_all("piece", F.lit(ANCHOR_HREF), 1)).alias("raw"))
+    return found.select("page_id", "year", decode_entities(_unquote(F.col("raw"))).alias("href"), "modified")
+
+
 def data_file_links(links: DataFrame, marker: str = DATA_LINK_MARKER) -> DataFrame:
     """Links whose target contains ``marker`` (case-sensitive), repeats kept."""
     return links.where(F.col("href").contains(marker))
@@ -54,9 +72,13 @@ def file_url(base_url: Column, year: Column, href: Column) -> Column:
 
 
 def file_name(url: Column) -> Column:
-    """Last path segment, percent-decoded with ``+`` kept; NULL when undecodable or not a plain name."""
-    segment = F.substring_index(url, "/", -1)
-    decoded = F.try_url_decode(F.replace(segment, F.lit("+"), F.lit("%2B")))
+    """Last path segment, percent-decoded; NULL when it is not a plain name.
+
+    ``+`` and any ``%`` without two hex digits stay as they are; bytes that are not
+    UTF-8 become U+FFFD.
+    """
+    segment = F.replace(F.substring_index(url, "/", -1), F.lit("+"), F.lit("%2B"))
+    decoded = F.try_url_decode(F.regexp_replace(segment, "%(?![0-9A-Fa-f]{2})", "%25"))
     unsafe = decoded.contains("/") | decoded.contains("\\") | decoded.isin(".", "..")
     return F.when(~unsafe, decoded)
 

@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from stratus.operators import climate, layers
 from stratus.plans.archives import ARCHIVE_META, LINE_KEYS, with_archive_fields
-from stratus.schema import DEFAULT_REQUIRED_FIELDS, STANDARD_HEADER, field_name, resolve_measures
+from stratus.schema import DEFAULT_REQUIRED_FIELDS, field_name, resolve_measures
 from stratus.sources import archives as zips
 from stratus.sources.station_lines import observation_columns, parse_report_lines
 
@@ -133,11 +133,7 @@ class ArchiveStreamProcessor:
 
     def _parse(self, archives: DataFrame) -> DataFrame:
         """Typed report lines of the good data members of the given archives, with their archive columns."""
-        lines = zips.unpack_archives(archives)
-        good = lines.where((F.col("line_no") == 1) & (F.col("line") == F.lit(STANDARD_HEADER))).select(
-            "archive_id", "member"
-        )
-        parsed = parse_report_lines(lines.join(good, ["archive_id", "member"], "left_semi"), LINE_KEYS)
+        parsed = parse_report_lines(zips.member_lines(archives).where("header_ok"), LINE_KEYS)
         parsed = parsed.join(archives.select("archive_id", "year", "version", "bucket"), "archive_id")
         cols = observation_columns(parsed, [*LINE_KEYS, "year", "version", "bucket"], self.measures, self.measures)
         return parsed.select(*cols)
