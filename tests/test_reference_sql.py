@@ -6,11 +6,14 @@ from stratus.plans import (
     archive_analysis,
     fetch_sql,
     fetching,
+    map_sql,
     quality_sql,
     station_analysis,
     station_quality,
     station_sql,
+    station_statistics,
 )
+from stratus.streaming import conditions
 from stratus.testing import compare
 
 CASES = [
@@ -48,6 +51,10 @@ CASES = [
     (fetching.listing_year_inventory, fetch_sql.LISTING_YEAR_INVENTORY_SQL),
     (fetching.listing_snapshot_changes, fetch_sql.LISTING_SNAPSHOT_CHANGES_SQL),
     (archive_analysis.latest_archive_versions, fetch_sql.LATEST_ARCHIVE_VERSIONS_SQL),
+    (station_analysis.heatmap_surface, map_sql.HEATMAP_SURFACE_SQL),
+    (station_statistics.neighbour_bias_check, map_sql.NEIGHBOUR_BIAS_CHECK_SQL),
+    (conditions.stream_current_conditions, map_sql.CURRENT_CONDITIONS_SQL),
+    (fetching.plan_mirror_refresh, map_sql.PLAN_MIRROR_REFRESH_SQL),
 ]
 
 
