@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stratus.plans import archives, versions
+from stratus.plans import archives, catalogue, versions
 from stratus.session import work_dir
 from stratus.sources import archives as zips
 from stratus.sources.tables import Tables
@@ -46,6 +46,11 @@ def archive_version_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.version_changes(_drops(spark, data_dir))
 
 
+def publish_archive_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish each year's newest archives as objects under a catalogue in a fresh folder."""
+    return catalogue.publish_catalogue(_drops(spark, data_dir), work_dir(spark, "catalogue"))
+
+
 def archive_monthly_averages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Monthly averages per archive year from the newest versions, written partitioned by archive year.
 

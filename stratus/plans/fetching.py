@@ -73,6 +73,12 @@ def plan_mirror_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return mirror.plan_refresh(t.listing_pages, t.station_files)
 
 
+def mirror_listed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch every listed data file into a mirror in a fresh folder, with a record of all attempts."""
+    t = Tables(spark, data_dir)
+    return mirror.mirror_files(t.listing_pages, mirror.served_by(t.station_files, t.file_lines), work_dir(spark, "mirror"))
+
+
 def dead_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Data links the host does not serve successfully."""
     t = Tables(spark, data_dir)
