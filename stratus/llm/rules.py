@@ -68,11 +68,14 @@ def measures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", st
     return split.select("id", "stratum", *(v.cast("long").alias(k) for k, v in whole.items()))
 
 
+# What each rule compares: a measure, the measure it is a share of, and a factor.
+RULES = {"symbols": ("n_symbols", "n_words", 1), "capitals": ("n_capitals", "word_chars", 1), "repeats": ("n_repeat_words", "n_words", 1), "lines": ("n_dup_lines", "n_words", 10)}
+
+
 def _scores() -> Column:
     """One score per rule; the higher, the worse."""
-    share = lambda a, b: F.col(a) / F.greatest(F.col(b), F.lit(1))
-    rules = {"symbols": share("n_symbols", "n_words"), "capitals": share("n_capitals", "word_chars"), "repeats": share("n_repeat_words", "n_words"), "lines": share("n_dup_lines", "n_words") * 10}
-    return F.array(*(F.struct(F.lit(k).alias("rule"), v.alias("score")) for k, v in rules.items()))
+    score = lambda part, whole, factor: F.col(part) / F.greatest(F.col(whole), F.lit(1)) * factor
+    return F.array(*(F.struct(F.lit(k).alias("rule"), score(*v).alias("score")) for k, v in RULES.items()))
 
 
 def _log_gamma(x: Column) -> Column:
@@ -100,31 +103,42 @@ def binomial_tail(k: Column, n: Column, p: float) -> Column:
 
 
 def certified_cutoffs(measured: DataFrame, labels: DataFrame, risk: float = 0.02, error: float = 0.1) -> DataFrame:
-    """(stratum, rule, cutoff): cut-offs that reject at most a share ``risk`` of a stratum's good documents.
-
-    ``labels`` has rows (id, good).  Each cut-off is a test on the labelled good
-    documents of the stratum: it is certified if so few would be rejected only
-    with small probability, were the true share above ``risk``.  The tests of one
-    rule go from lenient to strict and stop at the first that fails, and ``error``
-    is divided among all rules and strata, so with probability 1 - ``error`` every
-    certified cut-off keeps its promise.  Of these, the one that best separates
-    labelled good from bad documents is used, the most lenient of equals.
+    """(stratum, rule, cutoff): cut-offs that together reject at most a share ``risk`` of a stratum's good documents.
+
+    ``labels`` has rows (id, good).  A third of them, by a hash of the id, proposes for
+    each rule the cut-off that best separates good from bad documents, the most lenient
+    of equals, among those that leave the rules room for half the risk.  All rules of a stratum then go from the most lenient cut-offs to the
+    proposed ones in equal steps.  Each step is a test on the others: it is certified
+    if so few good documents would be rejected by any rule only with small probability,
+    were the true share above ``risk``.  The tests stop at the first that fails, and
+    ``error`` is divided among the strata, so with probability 1 - ``error`` every
+    stratum's verdict keeps its promise.  A stratum without a certified step has no cut-offs.
     """
+    last = len(CUTOFFS) - 1
+    # The first cut-off that a document is above; one more than the last if there is none.
     step = F.size(F.filter(F.array(*map(F.lit, CUTOFFS)), lambda c: c >= F.col("x.score")))
     known = measured.join(labels.toDF("label_id", "good"), F.col("id") == F.col("label_id")).withColumn("x", F.explode(_scores()))
-    counts = known.groupBy("stratum", "x.rule", step.alias("step")).agg(F.sum(F.col("good").cast("int")).alias("good"), F.sum((~F.col("good")).cast("int")).alias("bad"))
-    totals = counts.groupBy("stratum", "rule").agg(F.sum("good").alias("all_good"), F.sum("bad").alias("all_bad")).where("all_good > 0")
-    grid = totals.withColumn("grid", F.explode(F.sequence(F.lit(0), F.lit(len(CUTOFFS) - 1))))
-    c = counts.toDF("s", "r", "step", "good", "bad")
-    hit = grid.join(c, F.col("stratum").eqNullSafe(F.col("s")) & (F.col("rule") == F.col("r")) & (F.col("step") <= F.col("grid")), "left")
-    hit = hit.groupBy("stratum", "rule", "grid", "all_good", "all_bad").agg(F.coalesce(F.sum("good"), F.lit(0)).alias("good"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"))
-    tests = totals.agg(F.greatest(F.count("*"), F.lit(1)).alias("tests"))
-    passed = hit.join(F.broadcast(tests), F.lit(True)).withColumn("passed", binomial_tail(F.col("good"), F.col("all_good"), risk) <= error / F.col("tests"))
-    chain = Window.partitionBy("stratum", "rule").orderBy("grid")
-    certified = passed.withColumn("chain", F.min("passed").over(chain)).where("chain")
-    gain = F.col("bad") / F.greatest("all_bad", F.lit(1)) - F.col("good") / F.col("all_good")
-    best = certified.groupBy("stratum", "rule").agg(F.max(F.struct(gain.alias("gain"), (-F.col("grid")).alias("grid"))).alias("best"))
-    return best.select("stratum", "rule", F.get(F.array(*map(F.lit, CUTOFFS)), -F.col("best.grid")).alias("cutoff"))
+    known = known.select("stratum", "id", "good", (F.pmod(F.xxhash64("id"), F.lit(3)) > 0).alias("tests"), "x.rule", step.alias("step"))
+
+    counts = known.where("not tests").groupBy("stratum", "rule", "step").agg(F.sum(F.col("good").cast("int")).alias("good"), F.sum((~F.col("good")).cast("int")).alias("bad"))
+    rule = Window.partitionBy("stratum", "rule")
+    share = lambda c: F.sum(c).over(rule.orderBy("step")) / F.greatest(F.sum(c).over(rule), F.lit(1))
+    room = risk / 2 / len(RULES)
+    gains = counts.withColumn("lost", share("good")).withColumn("gain", share("bad") - F.col("lost")).where((F.col("step") <= last) & (F.col("lost") <= room))
+    proposed = gains.groupBy("stratum", "rule").agg(F.max(F.struct("gain", (-F.col("step")).alias("step"))).alias("best")).where("best.gain > 0")
+    proposed = proposed.select(F.col("stratum").alias("name"), F.col("rule").alias("of"), (-F.col("best.step")).alias("most"))
+
+    # Step j of a stratum puts each rule at its share j / last of the way; a document is rejected from `level` on.
+    level = F.when(F.col("step") <= F.col("most"), F.coalesce(F.ceil(F.try_divide(F.col("step") * last, F.col("most"))), F.lit(0)))
+    tested = known.where("tests and good").join(proposed, F.col("stratum").eqNullSafe(F.col("name")) & (F.col("rule") == F.col("of")), "left")
+    tested = tested.groupBy("stratum", "id").agg(F.min(level).alias("level")).groupBy("stratum", "level").agg(F.count("*").alias("n"))
+    levels = tested.groupBy("stratum").agg(F.sum("n").alias("n"), F.collect_list(F.struct("level", "n")).alias("hits"), F.count("*").over(Window.partitionBy()).alias("strata"))
+    rejected = lambda j: F.aggregate("hits", F.lit(0).cast("bigint"), lambda sum_, h: sum_ + F.when(h["level"] <= j, h["n"]).otherwise(0))
+    chain = levels.select("stratum", F.explode(F.sequence(F.lit(0), F.lit(last))).alias("j"), "n", "hits", "strata")
+    chain = chain.withColumn("failed", binomial_tail(rejected(F.col("j")), F.col("n"), risk) > error / F.col("strata"))
+    certified = chain.groupBy("stratum").agg(F.coalesce(F.min(F.when(F.col("failed"), F.col("j"))), F.lit(last + 1)).alias("j")).where("j > 0")
+    place = F.floor(F.col("most") * (F.col("j") - 1) / last).cast("int")
+    return certified.join(proposed, F.col("stratum").eqNullSafe(F.col("name"))).select("stratum", F.col("of").alias("rule"), F.get(F.array(*map(F.lit, CUTOFFS)), place).alias("cutoff"))
 
 
 def quality_verdicts(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", stratum_col: str = "lang", **options) -> DataFrame:
@@ -133,16 +147,16 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     A document with fewer than 50 words, or with more than half of its words in
     repeated 3-word windows, fails outright.  Any other is kept unless it is above
     a certified cut-off of its stratum (see :func:`certified_cutoffs` for
-    ``options``).  A null text has no words.  A stratum with too few labelled
+    ``options``), whose promise is for the good documents that don't fail outright.  A null text has no words.  A stratum with too few labelled
     documents, null included, has no cut-offs.  Rows with null or repeated ids get a
     row each.
     """
     measured = saved(measures(docs, id_col, text_col, stratum_col), "measures")
-    cutoffs = certified_cutoffs(measured, labels, **options)
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    cutoffs = certified_cutoffs(measured.where(~failed), labels, **options)
     limits = saved(cutoffs.groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("limits")).withColumnRenamed("stratum", "name"), "cutoffs")
     joined = measured.join(limits, F.col("stratum").eqNullSafe(F.col("name")), "left")
     above = F.exists(_scores(), lambda x: F.coalesce(x["score"] > F.col("limits")[x["rule"]], F.lit(False)))
-    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return joined.select(F.col("id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"), (~failed & ~above).alias("kept"))
 
 
