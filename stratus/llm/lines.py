@@ -20,9 +20,11 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     A gram is a line with those that start within the next ``run_words`` / 2 words.
     Of the grams that start within so many words of a line, the one with the smallest
     hash is a fingerprint; since it depends on the run alone, both copies choose
-    the same.  Each fingerprint is laid beside its earliest occurrence, and the
-    match is extended line by line both ways.  That occurrence may have other
-    neighbours than a later one, so :func:`_long_runs` then looks up whole runs.
+    the same.  Each fingerprint is laid beside the one before it in its own document or,
+    if it is the first there, beside its earliest occurrence, and the match is extended
+    line by line both ways; so a line repeated many times is compared with its
+    neighbour only.  That occurrence may have other neighbours than a later one, so
+    :func:`_long_runs` then looks up whole runs.
     Only lines that are equal to an earlier line go, so the first copy of
     everything stays.
     """
@@ -38,8 +40,10 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     window = Window.partitionBy("id").orderBy("start").rangeBetween(0, half)
     least = F.min(F.when(F.col("gram").isNotNull(), F.struct("gram", "n"))).over(window)
     prints = lines.select("id", least.alias("x")).where("x is not null").select("id", "x.*").distinct()
+    prints = prints.withColumn("before", F.lag("n").over(Window.partitionBy("id", "gram").orderBy("n")))
     first = prints.groupBy("gram").agg(F.min(F.struct("id", "n")).alias("first"), F.count("*").alias("copies")).where("copies > 1")
-    shared = prints.join(first, "gram").select("id", "n", F.col("first.id").alias("source"), (F.col("n") - F.col("first.n")).alias("shift"))
+    source = F.when(F.col("before").isNull(), F.col("first.id")).otherwise(F.col("id"))
+    shared = prints.join(first, "gram").select("id", "n", source.alias("source"), (F.col("n") - F.coalesce("before", "first.n")).alias("shift"))
     shared = saved(shared, "matches")
     matches = shared.where("id <> source or shift <> 0")
 
