@@ -233,14 +233,14 @@ def corpus_counts(docs: DataFrame, buckets: int, text_col: str = "text") -> Data
     return docs.select(text_col).mapInArrow(count, _BLOCKS).groupBy("kind", "bucket").applyInArrow(add, _BLOCKS)
 
 
-def _most_counted(counts: DataFrame, kind: str, most: int, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """The keys counted most in each bucket, at most ``most`` over all."""
+def _counted_from(counts: DataFrame, kind: str, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """The keys counted ``least`` times or more."""
 
     def top(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k, c in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 keys, n = np.frombuffer(k, np.uint64), np.frombuffer(c, np.int64)
-                best = np.argsort(-n, kind="stable")[: most // buckets]
+                best = n >= least
                 yield pa.RecordBatch.from_arrays([pa.array([keys[best].tobytes()], pa.binary()), pa.array([n[best].tobytes()], pa.binary())], ["keys", "counts"])
 
     rows = counts.where(F.col("kind") == kind).select("keys", "counts").mapInArrow(top, "keys binary, counts binary").toLocalIterator()
@@ -311,7 +311,7 @@ def context_model(counts: DataFrame, most: int) -> tuple[ContextTree, Lookup, Da
     return top, Lookup(keys, logs, logs), branches.drop("common")
 
 
-def score_documents(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text", most_contexts: int = 1 << 20, most_words: int = 1 << 20, buckets: int | None = None) -> DataFrame:
+def score_documents(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text", most_contexts: int = 1 << 20, common_word: float = 1e-6, buckets: int | None = None) -> DataFrame:
     """Score every whole text with models of all ``training`` texts.
 
     Returns (id, n_tokens, n_known, train_tokens, base_score, score).  Texts are
@@ -319,10 +319,12 @@ def score_documents(docs: DataFrame, training: DataFrame, id_col: str = "doc_id"
     ``base_score`` is the log10 probability of the tokens by their smoothed counts,
     ``score`` that of the bytes by context-tree weighting.
 
-    Counts and tree cover the whole training corpus.  The ``most_words``
-    commonest words and the ``most_contexts`` commonest bytes in context are sent to every
-    task; all rarer ones are joined with their counts or their branch of the tree.
-    The two bounds and ``buckets`` change how the work is spread, not the scores.
+    Counts and tree cover the whole training corpus.  Words that make up a share of
+    ``common_word`` of all words or more, a million at most, and the ``most_contexts``
+    commonest bytes in context are sent to every task; all rarer ones are joined with
+    their counts or their branch of the tree.  So about the same part of a text is
+    joined at any size of the corpus.  The two bounds and ``buckets`` change how the
+    work is spread, not the scores.
 
     A null or empty text has its end mark only.  Without training texts nothing
     is known, and all bytes are equally likely.  Rows with a null or repeated id
@@ -340,7 +342,7 @@ def score_documents(docs: DataFrame, training: DataFrame, id_col: str = "doc_id"
 
     seen = counts.where("kind = 'word'").select("counts").mapInArrow(sizes, "distinct bigint, all bigint").agg(F.sum("distinct"), F.sum("all")).first()
     distinct, tokens = (seen[0] or 0) + (n_training > 0), (seen[1] or 0) + n_training
-    words, n = _most_counted(counts, "word", most_words, buckets)
+    words, n = _counted_from(counts, "word", common_word * tokens)
     top, bytes_seen, branches = context_model(counts, most_contexts)
     shared = spark.sparkContext.broadcast((bytes_seen, Lookup(words, n, n)))
     short = spark.sparkContext.broadcast(top)

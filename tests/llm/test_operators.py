@@ -142,6 +142,30 @@ def test_cutoffs_reject_junk_and_few_good(spark):
     assert dict(map(tuple, got)) == {True: 1.0, False: 0.0}
 
 
+def test_all_rules_together_keep_the_promised_risk(spark):
+    """Made-up measures: four separate groups of good documents, each high on one rule, and few bad ones."""
+    r = random.Random(2)
+    names = ["n_symbols", "n_capitals", "n_repeat_words", "n_dup_lines"]
+    data = []
+    for i in range(40_000):
+        bad, odd = r.random() < 0.1, r.random()
+        high = names if bad else [names[int(odd / 0.015)]] if odd < 0.06 else []
+        data.append((i, "en", 1000, 1000, *(900 if n in high else 1 for n in names), not bad))
+    measured = spark.createDataFrame(data, "id bigint, stratum string, n_words bigint, word_chars bigint, " + ", ".join(f"{n} bigint" for n in names) + ", good boolean")
+    labels, rest = measured.where("id < 20000").select("id", "good"), measured.where("id >= 20000 and good")
+    for risk, share in ((0.02, 0.0), (0.3, 0.06)):
+        cutoffs = {c["rule"]: c["cutoff"] for c in rules.certified_cutoffs(measured.drop("good"), labels, risk=risk).collect()}
+        above = F.exists(rules._scores(), lambda x: F.coalesce(x["score"] > F.create_map(*(F.lit(v) for kv in (cutoffs or {"": 0.0}).items() for v in kv))[x["rule"]], F.lit(False)))
+        rejected = rest.where(above).count() / rest.count()
+        assert rejected <= risk and rejected == pytest.approx(share, abs=0.01)
+
+
+def test_a_text_of_equal_lines(spark):
+    texts = [(1, "same line\n" * 100_000), (2, "x\nsame line\nsame line\ny")]
+    got = by_id(lines.without_repeated_runs(spark.createDataFrame(texts, "doc_id bigint, text string"), count_as="gone"), "text", "gone")
+    assert got[1] == ("same line\n", 99_999) and got[2][0].split("\n")[0] == "x"
+
+
 def test_repeated_runs_of_lines(spark, docs, rows):
     got = by_id(lines.without_repeated_runs(docs), "text")
     seen = set()
@@ -205,7 +229,7 @@ def test_language_model_scores(docs, rows):
     training = [small(t) for i, t, *_ in rows if i is not None and i % 5]
     counts = Counter(w for t in training for w in [*WORD.findall(t), None])
     n, v = sum(counts.values()), len(counts)
-    scored = context_tree.score_documents(docs, docs.where("doc_id % 5 > 0"), most_words=16, buckets=3)
+    scored = context_tree.score_documents(docs, docs.where("doc_id % 5 > 0"), common_word=0.01, buckets=3)
     got = by_id(scored, "n_tokens", "n_known", "train_tokens", "base_score", "score")
     for i, text, *_ in rows:
         tokens = [*WORD.findall(small(text)), None]
