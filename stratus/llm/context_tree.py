@@ -375,7 +375,7 @@ def score_documents(docs: DataFrame, training: DataFrame, id_col: str = "doc_id"
     first = saved(first.withColumn("row", F.monotonically_increasing_id()), "scores")
 
     def asked(kind: str, column: str) -> DataFrame:
-        """Rare words or contexts by bucket, so that they meet what is known of them."""
+        """Rare contexts by bucket, so that they meet what is known of them."""
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -391,15 +391,6 @@ def score_documents(docs: DataFrame, training: DataFrame, id_col: str = "doc_id"
 
         return first.where(F.size(column) > 0).select("row", column).mapInArrow(ask, "bucket int, keys binary, rows binary")
 
-    def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
-        keys, rows = (np.frombuffer(b"".join(asked.column(c).to_pylist()), t) for c, t in (("keys", np.uint64), ("rows", np.int64)))
-        names, n = (np.frombuffer(b"".join(known.column(c).to_pylist()), t) for c, t in (("keys", np.uint64), ("counts", np.int64)))
-        names, n = np.r_[names, np.uint64(0)], np.r_[n, 0]  # the last stands for a word that was never seen
-        at = np.searchsorted(names[:-1], keys)
-        at = np.where(names[at] == keys, at, len(n) - 1)
-        of, place = np.unique(rows, return_inverse=True)
-        return pa.table({"row": of, "more": np.bincount(place, n[at] > 0).astype(np.int64), "log": np.bincount(place, np.log10(n[at] + 0.5))})
-
     def descend(asked: pa.Table, branch: pa.Table) -> pa.Table:
         keys, rows = (np.frombuffer(b"".join(asked.column(c).to_pylist()), t) for c, t in (("keys", np.uint64), ("rows", np.int64)))
         if not len(keys):
@@ -412,8 +403,15 @@ def score_documents(docs: DataFrame, training: DataFrame, id_col: str = "doc_id"
         of, place = np.unique(rows, return_inverse=True)
         return pa.table({"row": of, "far_log": np.bincount(place, tree.score(keys))})
 
-    rarely = asked("word", "rare").groupBy("bucket").cogroup(counts.where("kind = 'word'").select("bucket", "keys", "counts").groupBy("bucket")).applyInArrow(answer, "row bigint, more bigint, log double")
-    rarely = rarely.groupBy("row").agg(F.sum("more").alias("more"), F.sum("log").alias("log"))
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k, c in zip(*(x.to_pylist() for x in batch.columns), strict=True):
+                yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(k, np.int64)), pa.array(np.frombuffer(c, np.int64))], ["word", "n"])
+
+    # A row for each rare word of a text: always about the same share of its words.
+    known = counts.where("kind = 'word'").select("keys", "counts").mapInArrow(listed, "word bigint, n bigint").where(F.col("n") < common_word * tokens)
+    rarely = first.select("row", F.explode("rare").alias("word")).join(known, "word", "left")
+    rarely = rarely.groupBy("row").agg(F.count("n").alias("more"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("log"))
     far = asked("byte", "far")
     parts = far.groupBy("bucket").agg(F.ceil(F.sum(F.length("keys")) / _PART_BYTES).cast("int").alias("parts"))
     far = far.join(F.broadcast(parts), "bucket").select("bucket", F.pmod(F.xxhash64("rows"), "parts").cast("int").alias("part"), "keys", "rows")
