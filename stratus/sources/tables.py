@@ -10,9 +10,20 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+# Setting with the number of partitions to deal each table to after its scan.
+SCAN_PARTITIONS = "stratus.scan.partitions"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``data_dir``; Catalyst pushes filters and projections into the scan."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """Read table ``name`` from ``data_dir``; Catalyst pushes filters and projections into the scan.
+
+    A table stored in few row groups is read by as few tasks, whatever the cluster.
+    The session setting ``stratus.scan.partitions`` deals its rows to so many tasks
+    before they are parsed; it is not set by default.
+    """
+    table = spark.read.parquet(table_path(data_dir, name))
+    partitions = spark.conf.get(SCAN_PARTITIONS, None)
+    return table.repartition(int(partitions)) if partitions else table
 
 
 class Tables:
