@@ -152,3 +152,20 @@ def wind_rose(observations: DataFrame) -> DataFrame:
     )
     share = F.col("n") / F.sum("n").over(Window.partitionBy("lat", "lon"))
     return counts.select("lat", "lon", "sector", "n", share.alias("share"), "mean_speed")
+
+
+def weather_type_days(observations: DataFrame, weather: str = "HourlyPresentWeatherType") -> DataFrame:
+    """Days and reports with each kind of weather per location and month.
+
+    A report lists its weather as entries such as ``+TSRA:03``, separated by white
+    space or ``|``.  Without a leading sign and what follows a colon, an entry is a run of
+    two-letter codes (``TS`` thunderstorm, ``RA`` rain); any other entry says nothing.  A
+    code counts once per report however often it is named, and once per day in ``n_days``.
+    """
+    entries = F.transform(F.split(weather, r"[\s|]+"), lambda e: F.regexp_replace(e, r"(?s)^[+-]|:.*", ""))
+    known = F.filter(entries, lambda e: e.rlike(r"\A(?:[A-Z]{2})+\z"))
+    codes = F.array_distinct(F.flatten(F.transform(known, lambda e: F.regexp_extract_all(e, F.lit("[A-Z]{2}"), F.lit(0)))))
+    place = ["lat", "lon", "month", "code"]
+    reports = observations.where("month is not null").select("lat", "lon", "month", F.to_date("obs_time").alias("day"), F.explode(codes).alias("code"))
+    days = reports.groupBy(*place, "day").agg(F.count("*").alias("n"))
+    return days.groupBy(*place).agg(F.count("*").cast("int").alias("n_days"), F.sum("n").alias("n_reports"))

@@ -41,6 +41,11 @@ def latest_archive_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return archives.latest_archive_versions(_drops(spark, data_dir))
 
 
+def archived_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All dropped archives as one table of typed reports, to be filtered by year, version, bucket or member."""
+    return archives.archived_observations(_drops(spark, data_dir))
+
+
 def archive_version_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each republished version changed against the one before."""
     return versions.version_changes(_drops(spark, data_dir))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from stratus.functions.csv import is_malformed
 from stratus.functions.values import is_blank, is_header_line, local_time
 from stratus.operators import climate, layers
-from stratus.schema import DEFAULT_REQUIRED_FIELDS, resolve_measures
+from stratus.schema import DEFAULT_REQUIRED_FIELDS, HOURLY_COLUMNS, resolve_measures
 from stratus.sources import archives as zips
 from stratus.sources.station_lines import observation_columns, parse_report_lines
 
@@ -119,6 +119,19 @@ def archive_observations(
     return parsed.select(*observation_columns(parsed, keys, measures, raw_measures))
 
 
+def archived_observations(archive_drops: DataFrame, measures=HOURLY_COLUMNS) -> DataFrame:
+    """All readable archives, of every version, as one table of typed reports to be filtered at will.
+
+    A filter on ``archive_id``, ``year``, ``version`` or ``bucket`` leaves other archives
+    unread, one on ``member`` leaves other members unparsed.  Unreadable archives give no
+    rows; :func:`corrupt_archives` names them.
+    """
+    keys = ["archive_id", "year", "version", "bucket", "member", "line_no"]
+    lines = zips.filterable_lines(archive_drops.select("archive_id", "year", "version", "bucket", "content"))
+    parsed = parse_report_lines(lines, keys, filter_first=True)
+    return parsed.select(*observation_columns(parsed, keys, measures, ()))
+
+
 def archive_monthly_averages(archive_drops: DataFrame, required_fields: str = DEFAULT_REQUIRED_FIELDS) -> DataFrame:
     """Monthly averages per archive year and location from each year's newest version.
 

@@ -25,8 +25,8 @@ SELECT field, x, y, count(*) AS n_points,
 FROM near WHERE km <= 300 GROUP BY field, x, y
 """
 
-NEIGHBOUR_BIAS_CHECK_SQL = f"""
-WITH {OBSERVATIONS_CTE},
+_BIAS_CTE = f"""
+{OBSERVATIONS_CTE},
 counted AS (
   SELECT station, {_number("lat")} AS lat, {_number("lon")} AS lon, count(*) AS n
   FROM obs WHERE station IS NOT NULL GROUP BY ALL
@@ -48,9 +48,34 @@ diffs AS (
   SELECT h.station, h.hour, any_value(h.v) - avg(o.v) AS diff
   FROM hourly h JOIN pairs p ON p.station = h.station JOIN hourly o ON o.station = p.other AND o.hour = h.hour
   GROUP BY h.station, h.hour
+),
+biases AS (
+  SELECT station, strftime(hour, '%Y-%m') AS month, count(*) AS n_hours, avg(diff) AS bias, max(abs(diff)) AS max_diff
+  FROM diffs GROUP BY ALL
+)"""
+
+NEIGHBOUR_BIAS_CHECK_SQL = f"WITH {_BIAS_CTE} SELECT * FROM biases"
+
+FILL_HOURLY_GAPS_SQL = f"""
+WITH {_BIAS_CTE}
+SELECT b.station, o.hour, count(*) AS n_neighbours, avg(o.v) + any_value(b.bias) AS value
+FROM biases b JOIN pairs p ON p.station = b.station JOIN hourly o ON o.station = p.other AND strftime(o.hour, '%Y-%m') = b.month
+WHERE NOT EXISTS (FROM hourly h WHERE h.station = b.station AND h.hour = o.hour)
+GROUP BY b.station, o.hour
+"""
+
+WEATHER_TYPE_DAYS_SQL = f"""
+WITH {OBSERVATIONS_CTE},
+entries AS (
+  SELECT file_id, line_no, lat, lon, month, obs_time::DATE AS day, unnest(regexp_split_to_array(HourlyPresentWeatherType, '[\\s|]+')) AS entry
+  FROM obs WHERE month IS NOT NULL
+),
+bare AS (SELECT *, regexp_replace(split_part(entry, ':', 1), '^[+-]', '') AS codes FROM entries),
+named AS (
+  SELECT DISTINCT file_id, line_no, lat, lon, month, day, unnest(regexp_extract_all(codes, '[A-Z][A-Z]')) AS code
+  FROM bare WHERE regexp_full_match(codes, '([A-Z][A-Z])+')
 )
-SELECT station, strftime(hour, '%Y-%m') AS month, count(*) AS n_hours, avg(diff) AS bias, max(abs(diff)) AS max_diff
-FROM diffs GROUP BY ALL
+SELECT lat, lon, month, code, count(DISTINCT day)::INT AS n_days, count(*) AS n_reports FROM named GROUP BY ALL
 """
 
 CURRENT_CONDITIONS_SQL = f"""

@@ -163,6 +163,17 @@ def neighbour_bias_check(spark: SparkSession, data_dir: str, radius_km: float =
     return neighbours.neighbour_bias(observations(spark, data_dir, _DRY, identity=(*SITE_MONTH, "station")), radius_km)
 
 
+def fill_hourly_gaps(spark: SparkSession, data_dir: str, radius_km: float = 50.0) -> DataFrame:
+    """Estimates of missing hourly temperatures from the stations around."""
+    return neighbours.fill_hourly_gaps(observations(spark, data_dir, _DRY, identity=(*SITE_MONTH, "station")), radius_km)
+
+
+def weather_type_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days with rain, fog, thunderstorms and other weather per location and month."""
+    weather = resolve_measures("PresentWeatherType")
+    return climate.weather_type_days(observations(spark, data_dir, (), weather, identity=SITE_MONTH), *weather)
+
+
 def wind_rose(spark: SparkSession, data_dir: str) -> DataFrame:
     """From which directions and how strongly the wind blows at each location."""
     return climate.wind_rose(observations(spark, data_dir, resolve_measures("WindSpeed, WindDirection"), identity=("lat", "lon")))

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import io
 import lzma
+import struct
 import uuid
 import zipfile
 import zlib
@@ -139,6 +140,52 @@ def unpack_archives(archives: DataFrame) -> DataFrame:
     return member_lines(archives).drop("header_ok")
 
 
+def _packed_members(contents: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The members of each readable archive as they are stored, without unpacking them again after the check."""
+    kind = pa.list_(pa.struct([("member", pa.string()), ("deflated", pa.bool_()), ("data", pa.binary())]))
+    for column in contents:
+        for value in column:
+            content, found = value.as_py(), []
+            if content is not None and check_archive(content) is None:
+                with zipfile.ZipFile(io.BytesIO(content)) as zf:
+                    for info in zf.infolist():
+                        deflated = info.compress_type == zipfile.ZIP_DEFLATED
+                        if deflated:
+                            # A member's bytes follow its local header of 30 bytes, its name and its extra field.
+                            at = info.header_offset + 30 + sum(struct.unpack_from("<HH", content, info.header_offset + 26))
+                            data = content[at : at + info.compress_size]
+                        else:
+                            data = zf.read(info)
+                        found.append({"member": info.filename, "deflated": deflated, "data": data})
+            yield pa.array([found], kind)
+
+
+def _station_lines(members: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    """The lines of each member that starts with the standard header, one member at a time."""
+    for deflated, data in members:
+        for packed, content in zip(deflated, data, strict=True):
+            content = content.as_py()
+            lines = _split_lines(zlib.decompress(content, -zlib.MAX_WBITS) if packed.as_py() else content)
+            yield pa.array([lines if lines and lines[0] == STANDARD_HEADER else []], pa.list_(pa.string()))
+
+
+def filterable_lines(archives: DataFrame) -> DataFrame:
+    """Lines of the well-headed data members of all readable archives, with every column of ``archives`` but ``content``.
+
+    Later filters on archive columns reach the scan of ``archives``, and those on
+    ``member`` apply before members are unpacked into lines.  An archive that is read is
+    checked whole, since one damaged member makes it unreadable.
+    """
+    members = F.arrow_udf(_packed_members, "array<struct<member:string,deflated:boolean,data:binary>>")
+    lines = F.arrow_udf(_station_lines, "array<string>")
+    columns = [c for c in archives.columns if c != "content"]
+    # Outer generators keep Spark from calling the functions a second time in a filter for empty lists.
+    packed = archives.select(*columns, F.explode_outer(members("content")).alias("m")).select(*columns, "m.*")
+    packed = packed.where(member_kind(F.col("member")) == "data")
+    numbered = packed.select(*columns, "member", F.posexplode_outer(lines("deflated", "data")).alias("at", "line"))
+    return numbered.where("line is not null").select(*columns, "member", (F.col("at") + 1).alias("line_no"), "line")
+
+
 def _member_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     cols = ["archive_id", "member", "is_dir", "n_lines", "first_line", "n_blank", "n_header"]
     schema = pa.schema(

@@ -109,14 +109,16 @@ def header_check_files(station_files: DataFrame, file_lines: DataFrame) -> DataF
     )
 
 
-def parse_report_lines(lines: DataFrame, keys: list[str], *, keep_raw: bool = False) -> DataFrame:
+def parse_report_lines(lines: DataFrame, keys: list[str], *, keep_raw: bool = False, filter_first: bool = False) -> DataFrame:
     """Parse report lines identified by ``keys`` into identity and raw hourly texts.
 
     Blank lines, embedded header lines and malformed lines (more than 125
     fields, or an unclosed quote as in a cut last line) are left out; the
     latter are listed by :func:`stratus.operators.quality.quarantine_bad_lines`.
-    Fields are untrimmed texts, empty text as NULL.
+    Fields are untrimmed texts, empty text as NULL.  With ``filter_first`` later
+    filters on the keys apply before lines are parsed, as far down as ``lines`` allows.
     """
+    passing = keys if filter_first else ()
     ddl = ", ".join(f"`{c}` STRING" for c in LCD_COLUMNS[:PARSE_WIDTH])
     # The carriage-return-free text and its unquoted remainder are computed once
     # per line in a projection; the fence keeps the checks below from being
@@ -124,7 +126,8 @@ def parse_report_lines(lines: DataFrame, keys: list[str], *, keep_raw: bool = Fa
     staged = fence(
         lines.select(*keys, "line", strip_carriage_return("line").alias("text")).withColumn(
             "bare", unquoted_text(F.col("text"))
-        )
+        ),
+        passing,
     )
     text = F.col("text")
     well_formed = ~has_unclosed_quote(text) & (separator_count(F.col("bare")) < F.lit(len(LCD_COLUMNS)))
@@ -137,7 +140,7 @@ def parse_report_lines(lines: DataFrame, keys: list[str], *, keep_raw: bool = Fa
         cols.append(F.col("line"))
     cols += [F.col("f")[src].alias(dst) for src, dst in IDENTITY_FIELDS.items()]
     cols += [F.col("f")[c].alias(c) for c in HOURLY_COLUMNS]
-    return fence(parsed.select(*cols))
+    return fence(parsed.select(*cols), passing)
 
 
 def station_lines(

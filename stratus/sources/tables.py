@@ -39,13 +39,18 @@ class Tables:
         return read_table(self.spark, self.data_dir, name)
 
 
-def fence(df: DataFrame) -> DataFrame:
+def fence(df: DataFrame, passing: tuple[str, ...] | list[str] = ()) -> DataFrame:
     """Keep filters of later steps from being pushed below this point.
 
     Catalyst pushes a filter down through deterministic projections; below a
     text parse that would re-run the parser inside the filter for every row.
     A projection of the partition id is not deterministic, so filters stop
     above it; the projection itself costs nothing.
+
+    Filters on the columns in ``passing`` alone go through.  The others then come out
+    of a generator of one row, which only stops filters on what it generates.
     """
+    if passing:
+        return df.select(*passing, F.inline(F.array(F.struct(*[c for c in df.columns if c not in passing]))))
     marked = df.withColumn("_task", F.spark_partition_id())
     return marked.where(F.col("_task") >= 0).drop("_task")

@@ -53,6 +53,8 @@ CASES = [
     (archive_analysis.latest_archive_versions, fetch_sql.LATEST_ARCHIVE_VERSIONS_SQL),
     (station_analysis.heatmap_surface, map_sql.HEATMAP_SURFACE_SQL),
     (station_statistics.neighbour_bias_check, map_sql.NEIGHBOUR_BIAS_CHECK_SQL),
+    (station_statistics.fill_hourly_gaps, map_sql.FILL_HOURLY_GAPS_SQL),
+    (station_statistics.weather_type_days, map_sql.WEATHER_TYPE_DAYS_SQL),
     (conditions.stream_current_conditions, map_sql.CURRENT_CONDITIONS_SQL),
     (fetching.plan_mirror_refresh, map_sql.PLAN_MIRROR_REFRESH_SQL),
 ]

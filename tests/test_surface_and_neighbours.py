@@ -38,7 +38,9 @@ def test_surface_equals_brute_force(spark, radius):
     assert got == want
 
 
-def test_neighbour_bias_equals_brute_force(spark):
+@pytest.fixture(scope="module")
+def readings(spark):
+    """Observations, and from plain Python the station positions, hourly means and differences from the neighbours."""
     r = random.Random(4)
     places = {"A": ("10.0", "179.9"), "B": ("10.1", "-179.9"), "C": ("10.0", "179.9"), "D": ("10.00", "179.90"), "E": ("50", "50"), "F": ("50.3", "50"), "G": ("50.6", "50"), "H": (None, "1"), "I": ("x", "1")}
     rows = []
@@ -64,6 +66,24 @@ def test_neighbour_bias_equals_brute_force(spark):
         others = [mean[o, t] for o in where if o != s and (o, t) in mean and km(*where[s], *where[o]) <= 50]
         if others:
             diffs[s, f"{t:%Y-%m}"].append(v - sum(others) / len(others))
+    return observations, where, mean, diffs
+
+
+def test_neighbour_bias_equals_brute_force(readings):
+    observations, _, _, diffs = readings
     want = {k: (len(d), pytest.approx(sum(d) / len(d), abs=1e-9), pytest.approx(max(map(abs, d)), abs=1e-9)) for k, d in diffs.items()}
     got = {(a, b): tuple(c) for a, b, *c in neighbours.neighbour_bias(observations).collect()}
     assert got == want and {s for s, _ in want} == set("ABCDEFG")
+
+
+def test_hourly_gaps_equal_brute_force(readings):
+    observations, where, mean, diffs = readings
+    want = {}
+    for s in where:
+        for t in {t for _, t in mean if (s, t) not in mean}:
+            others = [mean[o, t] for o in where if o != s and (o, t) in mean and km(*where[s], *where[o]) <= 50]
+            usual = diffs.get((s, f"{t:%Y-%m}"))
+            if others and usual:
+                want[s, t] = (len(others), pytest.approx(sum(others) / len(others) + sum(usual) / len(usual), abs=1e-9))
+    got = {(a, b): tuple(c) for a, b, *c in neighbours.fill_hourly_gaps(observations).collect()}
+    assert got == want and len(want) > 10

@@ -1,5 +1,7 @@
 """Hand-computed wind roses and monthly anomalies."""
 
+import datetime as dt
+
 from stratus.operators import climate
 
 
@@ -15,3 +17,13 @@ def test_monthly_anomalies(spark):
     rows = [("1", "2", "2001-01", 10.0), ("1", "2", "2002-01", 14.0), ("1", "2", "2002-02", 5.0), ("1", "2", "2003-01", None)]
     got = climate.monthly_anomalies(spark.createDataFrame(rows, "lat string, lon string, month string, DryBulbTemperature double")).orderBy("month").collect()
     assert [tuple(r)[2:] for r in got] == [("2001-01", 10.0, 12.0, -2.0, 2), ("2002-01", 14.0, 12.0, 2.0, 2), ("2002-02", 5.0, 5.0, 0.0, 1)]
+
+
+def test_weather_codes_count_once_per_report_and_day(spark):
+    texts = [  # made-up weather texts
+        (1, "+TSRA:03 RA:61|-RA"), (1, "RA"), (2, "|FG:2 |s BR:1"), (2, "++RA RAX ra R RA1"), (3, ":RA"), (3, None), (3, ""), (None, "RA"),
+    ]
+    rows = [(None, "1", d and "2002-01", d and dt.datetime(2002, 1, d, i), t) for i, (d, t) in enumerate(texts)]
+    observations = spark.createDataFrame(rows, "lat string, lon string, month string, obs_time timestamp_ntz, HourlyPresentWeatherType string")
+    got = {r.code: (r.lat, r.month, r.n_days, r.n_reports) for r in climate.weather_type_days(observations).collect()}
+    assert got == {"TS": (None, "2002-01", 1, 1), "RA": (None, "2002-01", 1, 2), "FG": (None, "2002-01", 1, 1), "BR": (None, "2002-01", 1, 1)}
