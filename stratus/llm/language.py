@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,6 +50,12 @@ class BitSlicedFilter:
         self.languages, self.bits, self.hashes = languages, bits, hashes
         self.slots = np.zeros((max(1, -(-len(languages) // 64)), 1 << bits), np.uint64)
 
+    @staticmethod
+    def bits_for(grams: int, false_positives: float, hashes: int = 2) -> int:
+        """Bits of a slot's number, so that a filter with ``grams`` n-grams has at most so many false positives."""
+        slots = -hashes * grams / math.log(1 - false_positives ** (1 / hashes))
+        return max(10, math.ceil(math.log2(slots + 1)))
+
     def _places(self, keys: np.ndarray) -> list[np.ndarray]:
         h = mix(keys)
         return [((h >> np.uint64(i * self.bits)) & np.uint64((1 << self.bits) - 1)).astype(np.int64) for i in range(self.hashes)]
@@ -69,21 +77,26 @@ class BitSlicedFilter:
         return np.array([((self.slots[i // 64] >> np.uint64(i % 64)) & np.uint64(1)).mean() ** self.hashes for i in range(len(self.languages))])
 
 
-def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", texts_per_language: int = 4000, grams_per_language: int = 12_000) -> BitSlicedFilter:
+def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", texts_per_language: int = 4000, false_positives: float = 0.01, most_languages: int = 1024) -> BitSlicedFilter:
     """Fill the filters with the n-grams that are typical of each language.
 
     ``texts_per_language`` bounds the sample of labelled rows: about so many of
-    each language, chosen by a hash of their id.  Counting runs on Spark; the
-    session's driver receives at most ``grams_per_language`` n-grams of each
-    language.  An n-gram is typical if its share of the language's n-grams is
+    each language, chosen by a hash of their id.  Every typical n-gram of the sample
+    goes into its language's filter, and the filters are large enough for the
+    language with most of them to have at most ``false_positives``.  More than
+    ``most_languages`` different labels are an error, since a column with that
+    many hardly holds languages.
+    An n-gram is typical if its share of the language's n-grams is
     at least twice its mean share over all languages.  Rows without a text or a
     language are not used.
     """
     labelled = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang")).where("text is not null and lang is not null")
-    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()}
+    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most_languages + 1).collect()}
     languages = list(sizes)  # the commonest first
     if not languages:
         return BitSlicedFilter([])
+    if len(languages) > most_languages:
+        raise ValueError(f"column {lang_col} holds more than {most_languages} different labels")
     share = F.create_map(*(F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, texts_per_language / n))))
     chosen = labelled.where(F.pmod(F.xxhash64("id", F.lit("language sample")), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
 
@@ -106,10 +119,12 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
     rates = grams.join(sums, "lang").withColumn("rate", F.col("n") / F.col("all"))
     mean = rates.groupBy("gram").agg((F.sum("rate") / len(languages)).alias("mean"))
     typical = rates.join(mean, "gram").where((F.col("rate") >= 2 * F.col("mean")) | F.lit(len(languages) == 1))
-    top = typical.groupBy("lang").agg(F.expr(f"slice(sort_array(collect_list(struct(n, gram)), false), 1, {int(grams_per_language)}).gram").alias("grams"))
-    model = BitSlicedFilter(languages)
-    for r in top.toLocalIterator():
-        model.add(languages.index(r["lang"]), np.array(r["grams"], np.int64).view(np.uint64))
+    found = typical.select("lang", "gram").toArrow()
+    grams = found.column("gram").to_numpy().view(np.uint64)
+    number = pa.compute.index_in(found.column("lang"), pa.array(languages)).to_numpy()
+    model = BitSlicedFilter(languages, BitSlicedFilter.bits_for(int(np.bincount(number, minlength=1).max()), false_positives))
+    for i in range(len(languages)):
+        model.add(i, grams[number == i])
     return model
 
 
@@ -124,7 +139,7 @@ def identify(docs: DataFrame, model: BitSlicedFilter, id_col: str = "doc_id", te
     with most labelled texts and score 0.  Rows with null or repeated ids get a row each.
     """
     kind = docs.schema[id_col].dataType.simpleString()
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # 8 MB for every 64 languages, whatever the corpus
+    shared = docs.sparkSession.sparkContext.broadcast(model)  # grows with the distinct n-grams of the labelled sample, not with the corpus
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
