@@ -195,8 +195,8 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     blocks of rows.  Words and n-grams are compared by 64-bit hashes.
 
     A document that is null, empty or without words has no n-grams and is alone.
-    Rows that repeat an id share its component; a row without an id has none and
-    gives its text's other copies no smaller id.
+    Rows that repeat an id are told apart by their texts; a row without an id gives
+    its text's other copies no smaller id.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -231,8 +231,12 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         schema = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("links", pa.int64())])
 
         def product(part: pa.Table) -> pa.RecordBatch:
+            grams = list(_rows(part.column("text").combine_chunks(), width))
             row, copies, block = (part.column(c).to_numpy() for c in ("row", "copies", "block"))
-            links = multiply(list(_rows(part.column("text").combine_chunks(), width)), percent)
+            # Texts were fetched by id; where an id repeats, other rows' texts and repeats of the row's own came along.
+            own = list({r: i for i, (g, r) in enumerate(zip(grams, row, strict=True)) if identity(g).view(np.int64) == r}.values())
+            row, copies, block = row[own], copies[own], block[own]
+            links = multiply([grams[i] for i in own], percent)
             if part.column("i")[0].as_py() != part.column("j")[0].as_py():
                 links &= block[:, None] != block[None, :]
             label = np.arange(len(row))

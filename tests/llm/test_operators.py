@@ -94,6 +94,17 @@ def test_near_groups(docs, rows, width, percent):
     assert {k: v for k, v in got.items() if k is not None} == {k: v for k, v in want.items() if k is not None}
 
 
+def test_near_groups_tells_rows_of_one_id_apart(spark):
+    """Made-up texts: x links with b, but not with a, which shares an id with b."""
+    words = [f"w{i}" for i in range(100)]
+    x, b, a = " ".join(words), " ".join([*words[:-1], "end"]), " ".join([*"1234567", *words[7:]])
+    data = [(0, b), (1, b), (1, a), (1, a), (2, x), (None, x)]
+    got = near.near_groups(spark.createDataFrame(data, "doc_id bigint, text string"), width=3, percent=90)
+    assert sorted(map(tuple, got.select("doc_id", "component_id", "n_links").collect()), key=str) == sorted(
+        [(0, 0, 3), (1, 0, 3), (1, 1, 1), (1, 1, 1), (2, 0, 3), (None, 0, 3)], key=str
+    )
+
+
 def test_mix_follows_weights(docs, spark, rows):
     weights = spark.createDataFrame([("a", 5), ("b", 1), (None, 2)], "source string, weight int")
     got = mixing.mix(docs, weights, share=1.5, most_passes=2).collect()
