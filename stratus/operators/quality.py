@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from stratus.functions.csv import is_malformed, parse_lcd
 from stratus.functions.values import (
+    WHITE_SPACE,
     is_blank,
     is_header_line,
     is_number,
@@ -278,7 +279,7 @@ def daily_summary_check(lines: DataFrame) -> DataFrame:
     width = max(LCD_COLUMNS.index(c) for c in bounds.values()) + 1
     fields = parse_lcd(strip_carriage_return("line"), ", ".join(f"`{c}` STRING" for c in LCD_COLUMNS[:width]))
     summaries = (
-        dated.where(F.trim("report_type") == "SOD")
+        dated.where(F.btrim("report_type", F.lit(WHITE_SPACE)) == "SOD")
         .select("file_id", "line_no", "station", "day", fields.alias("f"))
         .select("file_id", "line_no", "station", "day", *[lenient_number(F.col("f")[c]).alias(n) for n, c in bounds.items()])
         .distinct()

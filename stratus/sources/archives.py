@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
+from stratus.functions.values import WHITE_SPACE
 from stratus.schema import STANDARD_HEADER
 
 # Rows per Arrow batch emitted by the readers.
@@ -212,7 +213,7 @@ def _member_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                     out["is_dir"].append(info.is_dir())
                     out["n_lines"].append(len(lines))
                     out["first_line"].append(lines[0] if lines else None)
-                    out["n_blank"].append(sum(1 for x in lines if not x.strip()))
+                    out["n_blank"].append(sum(1 for x in lines if not x.strip(WHITE_SPACE)))
                     out["n_header"].append(
                         sum(1 for x in lines if x.startswith('"STATION",') or x.startswith("STATION,") or x in ('"STATION"', "STATION"))
                     )

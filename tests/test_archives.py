@@ -75,6 +75,12 @@ def test_members_inventory(drops):
     assert (members["H.csv"].n_lines, members["H.csv"].n_data) == (1, 0)
 
 
+def test_blank_lines_hold_plain_white_space_only(spark):
+    content = zip_bytes({"A.csv": station_file_text([" \t", "", "\u00a0"])})  # a no-break space is text
+    (member,) = zips.archive_members(archive_rows(spark, [(1, "a.zip", 2002, 1, 0, T0, content)])).collect()
+    assert (member.n_lines, member.n_data) == (4, 1)
+
+
 def test_newest_version_wins_whatever_the_arrival_order(drops):
     latest = {r.year: r for r in archives.latest_archive_versions(drops).collect()}
     assert latest[2002].version == 2 and latest[2002].archive_id == 6 and latest[2002].n_copies == 2

@@ -86,7 +86,7 @@ def test_no_shuffle_of_line_texts(spark, small_dir):
 
 def test_daily_summaries_against_hourly_readings(spark):
     def summary(day, high, low):
-        return obs("A", f"{day}T23:59:00", "1", "2", REPORT_TYPE="SOD  ", DailyMaximumDryBulbTemperature=high, DailyMinimumDryBulbTemperature=low)
+        return obs("A", f"{day}T23:59:00", "1", "2", REPORT_TYPE="SOD \t", DailyMaximumDryBulbTemperature=high, DailyMinimumDryBulbTemperature=low)
 
     first = [
         obs("A", "2002-01-01T01:00:00", "1", "2", "10"), obs("A", "2002-01-01T02:00:00", "1", "2", "30"),
