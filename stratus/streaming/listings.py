@@ -48,8 +48,9 @@ class NewLinkProcessor:
         # Writing no rows makes the table exist, on any storage, before it is first read.
         firsts.limit(0).write.mode("append").partitionBy("batch_id").parquet(self.out)
         seen = spark.read.schema(firsts.schema).parquet(self.out).where(F.col("batch_id") < batch_id).select("year", "url")
+        # The links seen so far only ever grow, so they are met by sorting and never sent whole to each task.
         (
-            firsts.join(seen, ["year", "url"], "left_anti")
+            firsts.join(seen.hint("merge"), ["year", "url"], "left_anti")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id")
