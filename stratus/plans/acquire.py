@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from stratus.operators.runs import parameter_problem, selected_columns
 from stratus.sources import listings
-from stratus.sources.archives import write_zip_archives
+from stratus.sources.archives import packed_text, whole_texts, write_zip_archives
 from stratus.sources.station_lines import served_files, year_folder
 from stratus.sources.tables import Tables
 
@@ -109,13 +109,9 @@ def host_files(station_files: DataFrame) -> DataFrame:
     )
 
 
-def file_contents(file_lines: DataFrame, file_ids: DataFrame) -> DataFrame:
-    """``(file_id, content)`` for the given files: lines in position order, each ending in a line feed."""
-    lines = file_lines.join(file_ids, "file_id", "left_semi").select("file_id", "line_no", "line").distinct()
-    ordered = F.sort_array(F.collect_list(F.struct("line_no", "line")))
-    return lines.groupBy("file_id").agg(
-        F.concat(F.array_join(F.transform(ordered, lambda x: x["line"]), "\n"), F.lit("\n")).alias("content")
-    )
+def lines_of(file_lines: DataFrame, file_ids: DataFrame) -> DataFrame:
+    """Stored lines of the given files.  Only the ids go to every task; the lines stay where they are read."""
+    return file_lines.join(F.broadcast(file_ids), "file_id", "left_semi").select("file_id", "line_no", "line")
 
 
 def fetch_results(samples: DataFrame, station_files: DataFrame) -> DataFrame:
@@ -147,8 +143,9 @@ def fetch_station_files(
     """
     fetched = fetch_results(samples, station_files)
     wanted = fetched.where("ok").select("file_id").distinct()
-    contents = file_contents(file_lines, wanted)
-    joined = fetched.join(contents, "file_id", "left")
+    # Texts stay compressed until they are where they belong.
+    text = packed_text(lines_of(file_lines, wanted), "file_id")
+    joined = whole_texts(fetched.join(text, "file_id", "left"), "run_id", "url", "file_name")
     content = F.when(F.col("ok"), F.coalesce(F.col("content"), F.lit("")))
     return joined.select(
         "run_id", "url", "file_name", "status", "ok", "error",
@@ -205,8 +202,8 @@ def write_run_archives(files: DataFrame, file_lines: DataFrame, root: str) -> Da
         .otherwise(F.concat(F.lit("copy-"), "k", F.lit("-"), "file_name")).alias("member"),
         "file_id",
     )
-    lines = file_lines.join(members.select("file_id").distinct(), "file_id", "left_semi").select("file_id", "line_no", "line").distinct()
-    return write_zip_archives(members.join(lines, "file_id", "left").select("archive", "member", "line_no", "line"), root)
+    text = packed_text(lines_of(file_lines, members.select("file_id").distinct()), "file_id")
+    return write_zip_archives(members.join(text, "file_id", "left"), root)
 
 
 def acquire_archives(
@@ -303,8 +300,9 @@ def pack_plan(station_files: DataFrame, file_lines: DataFrame, versions: DataFra
     bucket = F.col("first_bucket") + F.floor(slot / ARCHIVE_MEMBER_LIMIT)
     sizes = (
         file_lines.join(files.select("file_id"), "file_id", "left_semi")
-        .select("file_id", "line_no", "line").distinct()
-        .groupBy("file_id").agg(F.sum(F.octet_length("line") + 1).alias("n_bytes"))
+        # Copies of a line are told by its digest, so that no text is moved to count bytes.
+        .select("file_id", "line_no", F.octet_length("line").alias("length"), F.xxhash64("line")).distinct()
+        .groupBy("file_id").agg(F.sum(F.col("length") + 1).alias("n_bytes"))
     )
     if versions is not None:
         placed = placed.join(F.broadcast(versions.select("year", "version")), "year", "left")
@@ -346,14 +344,14 @@ def publish_packed(plan: DataFrame, file_lines: DataFrame, root: str) -> DataFra
     content, so readers (including file streams) can rely on them.  The list
     of published archives is written beside them and returned from there.
     """
-    lines = file_lines.select("file_id", "line_no", "line").distinct()
-    member_lines = plan.select(
+    members = plan.select(
         "file_id",
         "member",
         F.concat(F.lit("lcd/"), F.col("year").cast("string"), F.lit("/"), "archive").alias("archive"),
-    ).join(lines, "file_id", "left")
+    )
+    text = packed_text(lines_of(file_lines, plan.select("file_id")), "file_id")
     manifest = os.path.join(root, "_published")
-    write_zip_archives(member_lines, root).write.mode("overwrite").parquet(manifest)
+    write_zip_archives(members.join(text, "file_id", "left"), root).write.mode("overwrite").parquet(manifest)
     return plan.sparkSession.read.parquet(manifest)
 
 
