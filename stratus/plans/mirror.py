@@ -78,9 +78,10 @@ def mirror_files(pages: DataFrame, fetch: Callable[[DataFrame], DataFrame], mirr
     for i in range(portions):
         wanted = missing.where(F.pmod(F.xxhash64("url"), F.lit(portions)) == i)
         path = F.concat_ws("/", F.lit("files"), "year", F.sha2("url", 256), "file_name")
-        answers = saved(wanted.select("year", "url").join(fetch(wanted.select("url", "file_name")), "url").withColumn("path", F.when(F.col("ok"), path)), "answers")
-        stored = saved(store_files(answers.where("ok"), mirror), "stored")
-        attempts = answers.drop("n_bytes").join(stored, "path", "left").withColumn("attempted_at", F.current_timestamp())
+        answers = fetch(wanted.select("url", "file_name")).join(F.broadcast(wanted.select("year", "url")), "url")
+        # Files go from the fetch straight to storage; only the record of each attempt is kept in a table.
+        answers = answers.select("year", "url", "file_name", "status", "ok", "error", F.when(F.col("ok"), path).alias("path"), "content")
+        attempts = store_files(answers, mirror).withColumn("attempted_at", F.current_timestamp())
         attempts.select(*[c.split()[0] for c in ATTEMPTS.split(", ")]).write.mode("append").parquet(f"{mirror}/attempts")
 
     last = F.max_by(F.struct("status", "ok", "error", "n_bytes", "sha256"), F.struct("ok", "attempted_at"))

@@ -10,28 +10,36 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 
 def store_files(files: DataFrame, root: str) -> DataFrame:
-    """Store each ``content`` under its ``path`` below ``root``; returns ``(path, n_bytes, sha256)``.
+    """Store each ``content`` under its ``path`` below ``root``; returns the other columns with ``n_bytes`` and ``sha256``.
 
     A file appears under its name only when it is whole, and replaces one that was
-    there; a repeated task stores the same again.
+    there; a repeated task stores the same again.  Rows without a path store nothing.
     """
+    kept = files.drop("content").schema
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, base = fs.FileSystem.from_uri(root)
         for batch in batches:
-            for path, content in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                folder, _, name = f"{base}/{path}".rpartition("/")
-                part = f"{folder}/.{uuid.uuid4().hex}.tmp"
-                storage.create_dir(folder)
-                with storage.open_output_stream(part) as out:
-                    out.write(content)
-                storage.move(part, f"{folder}/{name}")
-                yield pa.RecordBatch.from_arrays([pa.array([path]), pa.array([len(content)], pa.int64()), pa.array([hashlib.sha256(content).hexdigest()])], ["path", "n_bytes", "sha256"])
-
-    return files.select("path", F.col("content").cast("binary")).mapInArrow(write, "path string, n_bytes bigint, sha256 string")
+            for i, (path, content) in enumerate(zip(batch.column("path"), batch.column("content"), strict=True)):
+                path, size, digest = path.as_py(), None, None
+                if path is not None:
+                    content = content.as_py()
+                    folder, _, name = f"{base}/{path}".rpartition("/")
+                    part = f"{folder}/.{uuid.uuid4().hex}.tmp"
+                    storage.create_dir(folder)
+                    with storage.open_output_stream(part) as out:
+                        out.write(content)
+                    storage.move(part, f"{folder}/{name}")
+                    size, digest = len(content), hashlib.sha256(content).hexdigest()
+                columns = [batch.column(c).slice(i, 1) for c in kept.names]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array([size], pa.int64()), pa.array([digest], pa.string())], [*kept.names, "n_bytes", "sha256"])
+
+    rows = files.select(*kept.names, F.col("content").cast("binary"))
+    return rows.mapInArrow(write, StructType([*kept, StructField("n_bytes", LongType()), StructField("sha256", StringType())]))
 
 
 def store_objects(objects: DataFrame, root: str) -> DataFrame:

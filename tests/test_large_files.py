@@ -1,12 +1,13 @@
 """Files of any length are passed on in small parts; all texts are made up for the tests."""
 
+import hashlib
 import zipfile
 
 from pyspark.sql import functions as F
 
 from builders import FILE_LINES_SCHEMA, STATION_FILES_SCHEMA
 from stratus.plans import acquire
-from stratus.sources import archives
+from stratus.sources import archives, stores
 
 LONG = [(1, n, f"line {n} " + "x" * 90) for n in range(1, 3001)]
 
@@ -32,3 +33,11 @@ def test_sizes_are_counted_without_moving_text(spark):
     plan = acquire.pack_plan(files, spark.createDataFrame(LONG[:1], FILE_LINES_SCHEMA).repartition(1))
     aggregates = [x for x in plan._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Aggregate [file_id" in x]
     assert not any("line#" in x.split("], [")[0] for x in aggregates)
+
+
+def test_storing_files_keeps_the_record_of_each(spark, tmp_path):
+    rows = [("a/b.csv", True, "text"), (None, False, None)]
+    stored = stores.store_files(spark.createDataFrame(rows, "path string, ok boolean, content string"), str(tmp_path))
+    got = {tuple(r) for r in stored.select("path", "ok", "n_bytes", "sha256").collect()}
+    assert got == {("a/b.csv", True, 4, hashlib.sha256(b"text").hexdigest()), (None, False, None, None)}
+    assert (tmp_path / "a" / "b.csv").read_text() == "text"
