@@ -23,9 +23,11 @@ def read_year_folders(spark: SparkSession, folder: str) -> DataFrame:
     """
     files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.csv")
     path = F.col("_metadata.file_path")
-    lines = files.select(F.element_at(F.split(path, "/"), -2).try_cast("int").alias("year"), path.alias("file"), F.split("value", "\n").alias("lines"))
-    header_ok = strip_carriage_return(F.col("lines")[0]) == F.lit(STANDARD_HEADER)
-    return lines.where("year is not null").select("year", "file", header_ok.alias("header_ok"), F.posexplode("lines").alias("pos", "line")).select(
+    lines = files.select(F.element_at(F.split(path, "/"), -2).try_cast("int").alias("year"), path.alias("file"), "value")
+    header_ok = strip_carriage_return(F.substring_index("value", "\n", 1)) == F.lit(STANDARD_HEADER)
+    # An outer generator: Spark would split each text again to leave out empty lists.
+    numbered = F.posexplode_outer(F.split("value", "\n")).alias("pos", "line")
+    return lines.where("year is not null").select("year", "file", header_ok.alias("header_ok"), numbered).select(
         "year", "file", "header_ok", (F.col("pos") + 1).alias("line_no"), "line"
     )
 

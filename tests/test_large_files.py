@@ -1,12 +1,13 @@
 """Files of any length are passed on in small parts; all texts are made up for the tests."""
 
 import hashlib
+import os
 import zipfile
 
 from pyspark.sql import functions as F
 
 from builders import FILE_LINES_SCHEMA, STATION_FILES_SCHEMA
-from stratus.plans import acquire
+from stratus.plans import acquire, folders
 from stratus.sources import archives, stores
 
 LONG = [(1, n, f"line {n} " + "x" * 90) for n in range(1, 3001)]
@@ -41,3 +42,11 @@ def test_storing_files_keeps_the_record_of_each(spark, tmp_path):
     got = {tuple(r) for r in stored.select("path", "ok", "n_bytes", "sha256").collect()}
     assert got == {("a/b.csv", True, 4, hashlib.sha256(b"text").hexdigest()), (None, False, None, None)}
     assert (tmp_path / "a" / "b.csv").read_text() == "text"
+
+
+def test_a_folder_file_is_split_once(spark, tmp_path):
+    os.makedirs(tmp_path / "2002")
+    (tmp_path / "2002" / "a.csv").write_text("x\ny\n")
+    lines = folders.read_year_folders(spark, str(tmp_path))
+    assert [(r["line_no"], r["line"], r["header_ok"]) for r in lines.collect()] == [(1, "x", False), (2, "y", False), (3, "", False)]
+    assert lines.where("not header_ok")._jdf.queryExecution().optimizedPlan().toString().count("split(value") == 1
