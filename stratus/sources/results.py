@@ -8,7 +8,7 @@ new output.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 MONTHLY_SERIES_SCHEMA = (
@@ -37,6 +37,22 @@ def read_results(spark: SparkSession, path: str, schema: str | None = None, fmt:
     return spark.read.parquet(path)
 
 
+def write_checked(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet, read it back, and raise if the rows differ; returns what was read.
+
+    The number of rows and the sum of their digests are taken while ``df`` is written,
+    so that it is computed once, however long its lists are.
+    """
+    row = F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"})
+    sums = [F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(row).cast("decimal(38,0)")).alias("digests")]
+    written = Observation()
+    write_results(df.observe(written, *sums), path)
+    back = read_results(df.sparkSession, path)
+    if back.agg(*sums).first().asDict() != written.get:
+        raise RuntimeError(f"rows changed in the round trip through {path}")
+    return back
+
+
 def series_rows(series: DataFrame) -> DataFrame:
     """Monthly series back to one row per location and month, NULL means kept."""
     return series.select("lat", "lon", F.inline("series"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from builders import FILE_LINES_SCHEMA, STATION_FILES_SCHEMA
 from stratus.plans import acquire, folders
-from stratus.sources import archives, stores
+from stratus.sources import archives, results, stores
 
 LONG = [(1, n, f"line {n} " + "x" * 90) for n in range(1, 3001)]
 
@@ -50,3 +50,8 @@ def test_a_folder_file_is_split_once(spark, tmp_path):
     lines = folders.read_year_folders(spark, str(tmp_path))
     assert [(r["line_no"], r["line"], r["header_ok"]) for r in lines.collect()] == [(1, "x", False), (2, "y", False), (3, "", False)]
     assert lines.where("not header_ok")._jdf.queryExecution().optimizedPlan().toString().count("split(value") == 1
+
+
+def test_results_are_computed_once_to_be_checked(spark, tmp_path):
+    rows = spark.range(50).select("id", F.expr("uuid()").alias("u"), F.array(F.lit(None), F.col("id")).alias("list"))
+    assert results.write_checked(rows, str(tmp_path / "r")).count() == 50
