@@ -15,7 +15,7 @@ from stratus.session import saved
 
 BLOCK = 256  # documents multiplied with each other at once
 COLUMNS = 4096  # n-grams multiplied at once
-FEW = 48  # a column block shared by more documents than this is multiplied as a family
+FEW = 24  # rows that agree on a column block are paired one by one up to this many, beyond it they are sorted into families
 
 
 class Columns:
@@ -40,15 +40,20 @@ class Columns:
             low = self.least[-1]
             self.least.append(max(low + 1, low * 112 // percent, (low - 1) * 100 // percent + 1))
 
-    def offers(self, row: np.ndarray) -> np.ndarray:
-        """Keys of the column blocks that a row (sorted n-gram hashes) offers."""
+    def offers(self, row: np.ndarray) -> tuple[np.ndarray, int]:
+        """Keys of the column blocks that a row (sorted n-gram hashes) offers, and how many of them a similar row shares.
+
+        Of more than d blocks, all but d are equal.  Two similar rows therefore share at
+        least the smaller of their two numbers, while rows with a stray n-gram in common
+        share a block or two.
+        """
         size = len(row)
         level = int(np.searchsorted(self.least, size, "right")) - 1
         rare = row
         if len(self.frequent):
             at = np.minimum(np.searchsorted(self.frequent, row), len(self.frequent) - 1)
             rare = row[self.frequent[at] != row]
-        keys = []
+        keys, least = [], 255
         for k in (level, level - 1):
             if k < 0 or k < level and -(-size * self.percent // 100) >= self.least[level]:
                 continue
@@ -61,11 +66,14 @@ class Columns:
                 full = np.diff(edges)
                 key = mix(sums[edges[1:]] - sums[edges[:-1]] + mix(np.arange(blocks, dtype=np.uint64) + np.uint64((2 * k + kind) << 32)))
                 keys.append(key[full >= enough])
-                if len(keys[-1]) > differ:
+                offered = len(keys[-1])
+                if offered > differ:
                     break
             else:
                 keys.append(key[full < enough])
-        return np.concatenate(keys)
+                offered = blocks
+            least = min(least, offered - differ)
+        return np.concatenate(keys), least
 
 
 def _rows(column: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -98,55 +106,121 @@ def _frequent(docs: DataFrame, text_col: str, id_col: str, width: int, texts: in
 
 
 def _candidates(docs: DataFrame, text_col: str, width: int, columns: Columns, buckets: int) -> DataFrame:
-    """(a, b, many) for rows a < b that agree on a column block; of large groups (many) only the pairs with their first row."""
+    """(a, b, many) for rows a < b that share as many column blocks as similar rows do; where many rows share a block a, its rows b."""
     shared = docs.sparkSession.sparkContext.broadcast(columns)
 
     def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         columns = shared.value
-        keys, rows, held = [], [], 0
+        keys, rows, least, held = [], [], [], 0
 
         def flush() -> pa.RecordBatch:
-            both = np.unique(np.stack([np.concatenate(keys), np.concatenate(rows)], 1).view("V16")).view(np.uint64).reshape(-1, 2)
-            bucket = (both[:, 0] % np.uint64(buckets)).astype(np.int64)
+            key, row, few = np.concatenate(keys), np.concatenate(rows), np.concatenate(least)
+            bucket = (key % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
             edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
-            both = both[order]
+            both, few = np.stack([key, row], 1)[order], few[order]
             full = [(b, i, j) for b, (i, j) in enumerate(zip(edges[:-1], edges[1:], strict=True)) if j > i]
-            return pa.RecordBatch.from_arrays([pa.array([b for b, _, _ in full], pa.int32()), pa.array([both[i:j].tobytes() for _, i, j in full], pa.binary())], ["bucket", "pairs"])
+            columns = [pa.array([b for b, _, _ in full], pa.int32()), *(pa.array([x[i:j].tobytes() for _, i, j in full], pa.binary()) for x in (both, few))]
+            return pa.RecordBatch.from_arrays(columns, ["bucket", "pairs", "least"])
 
+        seen = set()
         for batch in batches:
             for row in _rows(batch.column(0), width):
-                if len(row):
-                    keys.append(columns.offers(row))
-                    rows.append(np.full(len(keys[-1]), identity(row), np.uint64))
-                    held += len(keys[-1])
+                if len(row) and (name := identity(row)) not in seen:
+                    seen.add(name)
+                    offered, few = columns.offers(row)
+                    keys.append(offered)
+                    rows.append(np.full(len(offered), name, np.uint64))
+                    least.append(np.full(len(offered), few, np.uint8))
+                    held += len(offered)
                     if held > 6_000_000:
                         yield flush()
-                        keys, rows, held = [], [], 0
+                        keys, rows, least, held = [], [], [], 0
+                        seen.clear()
         if held:
             yield flush()
 
     def meet(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        both = np.frombuffer(b"".join(x for b in batches for x in b.column("pairs").to_pylist()), np.uint64).reshape(-1, 2)
-        both = both[np.argsort(both[:, 0], kind="stable")]
+        parts = [(p, x) for b in batches for p, x in zip(b.column("pairs").to_pylist(), b.column("least").to_pylist(), strict=True)]
+        both = np.frombuffer(b"".join(p for p, _ in parts), np.uint64).reshape(-1, 2)
+        least = np.frombuffer(b"".join(x for _, x in parts), np.uint8)
+        del parts
+        order = np.argsort(both[:, 0], kind="stable")
+        both, least = both[order], least[order]
         same = both[1:, 0] == both[:-1, 0]
-        both = both[np.r_[False, same] | np.r_[same, False]]  # most blocks have one row
-        both = both[np.lexsort((both[:, 1], both[:, 0]))]
-        both = both[np.r_[True, (both[1:] != both[:-1]).any(1)]] if len(both) else both
-        first = np.flatnonzero(np.r_[True, both[1:, 0] != both[:-1, 0]]) if len(both) else np.zeros(0, np.int64)
+        met = np.r_[False, same] | np.r_[same, False]  # most blocks have one row
+        both, least = both[met], least[met]
+        order = np.lexsort((both[:, 1], both[:, 0]))
+        both, least = both[order], least[order]
+        new = np.r_[True, (both[1:] != both[:-1]).any(1)][: len(both)]
+        both, least = both[new], least[new]
+        first = np.flatnonzero(np.r_[True, both[1:, 0] != both[:-1, 0]][: len(both)])
         size = np.diff(np.r_[first, len(both)])
         row, place, group = both[:, 1], np.arange(len(both)) - np.repeat(first, size), np.repeat(size, size)
-        large = np.flatnonzero((group > FEW) & (place > 0))
-        found = [np.stack([row[large - place[large]], row[large], np.ones(len(large), np.uint64)], 1)]
+        large = group > FEW
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(both[large, 0].view(np.int64)), pa.array(row[large].view(np.int64)), pa.array(np.ones(large.sum(), bool)), *[pa.array(np.ones(large.sum(), np.int32))] * 2], names
+        )
         for step in range(1, FEW):
-            at = np.flatnonzero((group <= FEW) & (place >= step))
+            at = np.flatnonzero(~large & (place >= step))
             if not len(at):
                 break
-            found.append(np.stack([row[at - step], row[at], np.zeros(len(at), np.uint64)], 1))
-        out = np.unique(np.concatenate(found), axis=0)
-        yield pa.RecordBatch.from_arrays([pa.array(out[:, 0].view(np.int64)), pa.array(out[:, 1].view(np.int64)), pa.array(out[:, 2] == 1)], ["a", "b", "many"])
+            few = np.minimum(least[at - step], least[at]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(row[at - step].view(np.int64)), pa.array(row[at].view(np.int64)), pa.array(np.zeros(len(at), bool)), pa.array(np.ones(len(at), np.int32)), pa.array(few)], names
+            )
+
+    names = ["a", "b", "many", "shared", "least"]
+    offered = docs.select(text_col).mapInArrow(offer, "bucket int, pairs binary, least binary")
+    met = offered.groupBy("bucket").applyInArrow(meet, "a bigint, b bigint, many boolean, shared int, least int")
+    counted = met.groupBy("a", "b", "many").agg(F.sum("shared").alias("shared"), F.min("least").alias("least"))
+    return counted.where("shared >= least").select("a", "b", "many")
+
 
-    return docs.select(text_col).mapInArrow(offer, "bucket int, pairs binary").groupBy("bucket").applyInArrow(meet, "a bigint, b bigint, many boolean")
+def parities(row: np.ndarray) -> bytes:
+    """For each of two to four times as many bins as a row has n-grams, whether it holds an odd number of them.
+
+    Two rows differ in at least as many n-grams as bins.
+    """
+    bins = 1 << max(6, (2 * len(row) - 1).bit_length())
+    return np.packbits((np.bincount((row & np.uint64(bins - 1)).astype(np.int64), minlength=bins) & 1).astype(bool), bitorder="little").tobytes()
+
+
+def kin(sketches: list[bytes], size: np.ndarray, percent: int) -> np.ndarray:
+    """The first row that each row is tied to, directly or through others, by pairs whose parities allow the similarity."""
+    width = min(map(len, sketches))
+    bits = np.empty((len(sketches), width // 8), np.uint64)
+    for i, sketch in enumerate(sketches):  # a longer one is folded: bins that fall together add up
+        bits[i] = np.bitwise_xor.reduce(np.frombuffer(sketch, np.uint64).reshape(-1, width // 8), 0)
+    label, left = np.arange(len(bits)), np.arange(len(bits))
+    while len(left):
+        first, left = left[0], left[1:]
+        reached = [first]
+        while reached and len(left):
+            i = reached.pop()
+            differ = np.bitwise_count(bits[left] ^ bits[i]).sum(1, dtype=np.int64)
+            near = differ * (100 + percent) <= (100 - percent) * (size[left] + size[i])
+            label[left[near]] = first
+            reached.extend(left[near])
+            left = left[~near]
+    return label
+
+
+def _families(groups: DataFrame, members: DataFrame, percent: int, buckets: int) -> DataFrame:
+    """(a, b) ties within ``groups`` (a: column block, b: row) that leave no two similar rows of a group apart."""
+    sketches = members.join(groups.select(F.col("b").alias("row")).distinct(), "row").select("row", "n_shingles", "parities").dropDuplicates(["row"])
+
+    def tie(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part = pa.Table.from_batches(list(batches))
+        group, row, size = (part.column(c).to_numpy() for c in ("a", "b", "n_shingles"))
+        order = np.lexsort((row, group))
+        for at in np.split(order, np.flatnonzero(np.diff(group[order])) + 1):
+            first = at[kin(part.column("parities").take(pa.array(at)).to_pylist(), size[at], percent)]
+            tied = first != at
+            yield pa.RecordBatch.from_arrays([pa.array(row[first[tied]]), pa.array(row[at[tied]])], ["a", "b"])
+
+    known = groups.join(sketches, F.col("b") == F.col("row")).select(F.pmod("a", F.lit(buckets)).alias("bucket"), "a", "b", "n_shingles", "parities")
+    return known.groupBy("bucket").applyInArrow(tie, "a bigint, b bigint").distinct()
 
 
 def identity(row: np.ndarray) -> np.uint64:
@@ -190,8 +264,9 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     number of documents that a document links with.
 
     No link is missed.  Documents with equal sets are one row of the matrix, and
-    only rows that agree on a whole block of columns are multiplied (see
-    ``Columns``): pair by pair where few do, and where many do as a family, in
+    only rows that agree on enough blocks of columns are multiplied (see
+    ``Columns``): pair by pair where few share a block.  Where many do, short
+    sketches tell which can be similar, and these are multiplied as a family, in
     blocks of rows.  Words and n-grams are compared by 64-bit hashes.
 
     A document that is null, empty or without words has no n-grams and is alone.
@@ -206,14 +281,15 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(len(r), identity(r).view(np.int64) if len(r) else None) for r in _rows(batch.column(1), width)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([n for n, _ in found], pa.int64()), pa.array([x for _, x in found], pa.int64())], ["id", "n_shingles", "row"])
+            found = [(len(r), identity(r).view(np.int64), parities(r)) if len(r) else (0, None, None) for r in _rows(batch.column(1), width)]
+            columns = [pa.array([f[i] for f in found], t) for i, t in enumerate((pa.int64(), pa.int64(), pa.binary()))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["id", "n_shingles", "row", "parities"])
 
-    members = saved(docs.mapInArrow(describe, f"id {kind}, n_shingles bigint, row bigint"), "rows")
+    members = saved(docs.mapInArrow(describe, f"id {kind}, n_shingles bigint, row bigint, parities binary"), "rows")
     rows = members.where("row is not null").groupBy("row").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
-    found = saved(_candidates(docs, "text", width, columns, buckets).groupBy("a", "b").agg(F.max("many").alias("many")), "candidates")
+    found = saved(_candidates(docs, "text", width, columns, buckets), "candidates")
 
-    family = components(found.where("many").select("a", "b"))
+    family = components(_families(found.where("many").select("a", "b"), members, percent, buckets))
     family = saved(family.union(family.select("component", "component").distinct()).toDF("row", "family"), "families")
     # Families are dealt into blocks of rows by a hash, and each pair of blocks is one product.
     sizes = family.groupBy("family").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))

@@ -105,6 +105,29 @@ def test_near_groups_tells_rows_of_one_id_apart(spark):
     )
 
 
+def test_unlike_texts_with_common_phrases_are_not_compared(spark):
+    """Made-up texts of 400 words: any two have several phrases in common, and only the last is a near copy of another."""
+    draw = random.Random(5)
+    texts = []
+    for i in range(300):
+        parts = [[f"phrase{k}word{j}" for j in range(6)] for k in draw.sample(range(120), 40)]
+        texts.append([w for n, part in enumerate(parts) for w in [*part, *(f"own{i}x{n}x{j}" for j in range(4))]])
+    texts.append([*texts[7][:-3], "another", "end"])
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    pairs = near._candidates(docs, "text", 5, near.Columns(80, np.zeros(0, np.uint64)), 8).where("not many").count()
+    assert 1 <= pairs < len(texts) // 3
+    linked = near.near_groups(docs, width=5, percent=80).where("n_links > 0").select("doc_id", "component_id").collect()
+    assert sorted(map(tuple, linked)) == [(7, 7), (300, 7)]
+
+
+def test_rows_are_tied_through_others_and_unlike_ones_stay_apart():
+    """Made-up n-gram sets: a chain of four, of which only neighbours are similar, a longer relative, and a stranger."""
+    draw = np.random.default_rng(1).integers(0, 1 << 63, 3000).astype(np.uint64)
+    sets = [draw[0:500], draw[40:540], draw[2000:2500], draw[80:580], draw[120:620], draw[80:690]]
+    size = np.array([len(s) for s in sets])
+    assert near.kin([near.parities(s) for s in sets], size, 80).tolist() == [0, 0, 2, 0, 0, 0]
+
+
 def test_mix_follows_weights(docs, spark, rows):
     weights = spark.createDataFrame([("a", 5), ("b", 1), (None, 2)], "source string, weight int")
     got = mixing.mix(docs, weights, share=1.5, most_passes=2).collect()
