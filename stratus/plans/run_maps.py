@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from stratus.operators import climate, layers
 from stratus.operators.runs import selected_measures
 from stratus.plans import acquire
-from stratus.plans.archives import LINE_KEYS
 from stratus.schema import HOURLY_COLUMNS, field_name
+from stratus.session import saved
 from stratus.sources import archives as zips
 from stratus.sources.station_lines import observation_columns, parse_report_lines
 
@@ -37,14 +37,19 @@ def run_layers(archives: DataFrame, wanted: DataFrame) -> DataFrame:
     """Heatmap rows per run and field of the archives (``run_id, content``), for the measures ``wanted`` (``run_id, column_name, field``).
 
     Every file of an archive with the standard header counts, whatever its name.
+    Runs of a year draw from the same files, so a file is parsed once for all archives that hold it.
     """
     named = {r[0] for r in wanted.select("column_name").distinct().collect()}  # sixteen measures at most
     measures = [c for c in HOURLY_COLUMNS if c in named] or HOURLY_COLUMNS
     fields = [field_name(c) for c in measures]
-    lines = zips.member_lines(archives.withColumnRenamed("run_id", "archive_id"), every_member=True).where("header_ok")
-    parsed = parse_report_lines(lines, LINE_KEYS)
-    reports = parsed.select(*observation_columns(parsed, LINE_KEYS, measures, ())).withColumnRenamed("archive_id", "run_id")
-    means = climate.location_means(climate.monthly_averages(reports, fields, RUN), fields, RUN)
+    archives = archives.withColumnRenamed("run_id", "archive_id")
+    digests = saved(zips.member_digests(archives), "run-members")
+    keys = ["digest", "line_no"]
+    parsed = parse_report_lines(zips.distinct_member_lines(archives, digests), keys)
+    reports = parsed.select(*observation_columns(parsed, keys, measures, ()))
+    files = digests.select(F.col("archive_id").alias("run_id"), "digest")
+    # The layers read the means twice: for their points and for each field's range.
+    means = saved(climate.location_means(climate.monthly_averages(reports, fields, RUN, files), fields, RUN), "run-means")
     long = climate.unpivot_measures(means, fields, RUN).join(wanted.select("run_id", "field"), ["run_id", "field"], "left_semi")
     return layers.heatmap_layer(layers.point_layer(long, RUN), RUN)
 
@@ -68,7 +73,9 @@ def fetch_and_map_runs(run_requests: DataFrame, pages: DataFrame, station_files:
     wanted = selected_measures(runs)
     published = publish_runs(fetches, file_lines, f"{out_dir}/archives")
     heat = run_layers(zips.read_zip_archives(published, f"{out_dir}/archives"), wanted)
-    heat.repartition("run_id", "field").write.mode("overwrite").partitionBy("run_id", "field").parquet(f"{out_dir}/layers")
+    # A number of tasks is named, since a folder takes far longer to write than its few rows show.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    heat.repartition(tasks, "run_id", "field").write.mode("overwrite").partitionBy("run_id", "field").parquet(f"{out_dir}/layers")
     heat = spark.read.schema(heat.schema).parquet(f"{out_dir}/layers")
 
     point = F.struct("lat", "lon", "x", "y", "value", "norm")

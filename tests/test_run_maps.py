@@ -5,7 +5,7 @@ import os
 import zipfile
 
 import pytest
-from builders import BASE, obs, station_file_text, station_tables
+from builders import BASE, obs, station_file_text, station_tables, zip_bytes
 
 from stratus.plans import acquire, folders, run_maps
 from stratus.sources import archives, listings
@@ -63,6 +63,17 @@ def test_a_damaged_archive_costs_only_its_own_run(spark, tables, tmp_path):
     assert {(r["run_id"], r["value"]) for r in got} == {*((1, 10.0 * i) for i in range(1, 6)), (5, 6.0)}
 
 
+def test_a_file_of_many_archives_is_parsed_once_and_counts_in_each(spark):
+    one = station_file_text([obs("A", "2002-01-05T00:00:00", "1", "2", dry=d) for d in ("1", "2", "3")])
+    two = station_file_text([obs("B", "2002-01-05T00:00:00", "1", "2", dry="10")])
+    rows = [(1, bytearray(zip_bytes({"a.csv": one, "b.csv": two}))), (2, bytearray(zip_bytes({"a.csv": one}))), (3, bytearray(zip_bytes({"x": two, "y": two, "z": one})))]
+    held = spark.createDataFrame(rows, "run_id bigint, content binary")
+    named = held.withColumnRenamed("run_id", "archive_id")
+    assert archives.distinct_member_lines(named, archives.member_digests(named)).count() == 4 + 2
+    wanted = spark.createDataFrame([(i, "HourlyDryBulbTemperature", "DryBulbTemperature") for i in (1, 2, 3)], "run_id bigint, column_name string, field string")
+    assert {(r["run_id"], r["value"]) for r in run_maps.run_layers(held, wanted).collect()} == {(1, 4.0), (2, 2.0), (3, 5.2)}
+
+
 def test_files_that_no_archive_can_hold_are_listed(spark, tables, tmp_path):
     packed = acquire.pack_archives(*tables[2:], out_dir=str(tmp_path)).collect()
     assert {r["member"] for r in packed if r["year"] == 2002} == {"a.csv", "100%.csv", "�.csv", "a b+c.csv", "x.csv.gz"}
