@@ -21,6 +21,13 @@ def test_a_long_file_is_whole_again(spark):
     assert got == {1: "".join(f"{line}\n" for _, _, line in LONG), 2: "short\n", 3: None}
 
 
+def test_a_long_file_is_dealt_to_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(archives, "CHUNK_LINES", 100)
+    parts = archives.packed_text(spark.createDataFrame([*LONG, *LONG[500:900]], FILE_LINES_SCHEMA).repartition(4), "file_id")
+    assert parts.count() == 31
+    assert archives.whole_texts(parts, "file_id").first()["content"] == "".join(f"{line}\n" for _, _, line in LONG)
+
+
 def test_archives_are_written_from_compressed_parts(spark, tmp_path):
     parts = archives.packed_text(spark.createDataFrame(LONG, FILE_LINES_SCHEMA), "file_id")
     members = parts.select(F.lit("a.zip").alias("archive"), F.lit("long.csv").alias("member"), "part", "data")
