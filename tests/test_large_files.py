@@ -3,11 +3,13 @@
 import hashlib
 import os
 import zipfile
+import zlib
 
 from pyspark.sql import functions as F
 
 from builders import FILE_LINES_SCHEMA, STATION_FILES_SCHEMA
 from stratus.plans import acquire, folders
+from stratus.schema import STANDARD_HEADER
 from stratus.sources import archives, results, stores
 
 LONG = [(1, n, f"line {n} " + "x" * 90) for n in range(1, 3001)]
@@ -28,6 +30,19 @@ def test_a_long_file_is_dealt_to_many_tasks(spark, monkeypatch):
     assert archives.whole_texts(parts, "file_id").first()["content"] == "".join(f"{line}\n" for _, _, line in LONG)
 
 
+def test_a_long_member_is_split_piece_by_piece(monkeypatch):
+    monkeypatch.setattr(archives, "PIECE_BYTES", 3000)
+    lines = [STANDARD_HEADER, *(f"é{n}" * (n % 50) for n in range(2000)), "last"]
+    text = "\r\n".join(lines).encode()
+    packer = zlib.compressobj(wbits=-zlib.MAX_WBITS)
+    for content, deflated in ((text, False), (packer.compress(text) + packer.flush(), True)):
+        pieces = archives._text_pieces(content, deflated)
+        assert len(pieces) > 10 and max(len(zlib.decompress(p["data"])) for p in pieces) < 7000
+        got = [(p["first"] + i, line) for p in pieces for i, line in enumerate(archives._split_lines(zlib.decompress(p["data"])))]
+        assert got == list(enumerate(lines, 1))
+    assert archives._text_pieces(b"a,b\n1,2\n", False) == archives._text_pieces(b"", False) == []
+
+
 def test_archives_are_written_from_compressed_parts(spark, tmp_path):
     parts = archives.packed_text(spark.createDataFrame(LONG, FILE_LINES_SCHEMA), "file_id")
     members = parts.select(F.lit("a.zip").alias("archive"), F.lit("long.csv").alias("member"), "part", "data")
