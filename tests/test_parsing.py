@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 from builders import BASE, obs, station_tables
 from pyspark.sql import functions as F
 
-from stratus.functions.csv import is_malformed, parse_lcd
+from stratus.functions.csv import is_malformed, parse_lcd, unquoted_text
 from stratus.functions.values import lenient_number, local_time, month_label
 from stratus.schema import HOURLY_POSITIONS, resolve_measures
 from stratus.sources import station_lines as sl
@@ -52,6 +52,11 @@ def test_csv_lines(spark):
     assert got == [("1", "x, y", None, "4"), ("1", None, None, "4"), ("1", 'say "hi"', "3", "4"), ("1", "2", None, None)]
 
 
+def test_text_outside_quotes(spark):
+    lines = ['"","a,b","",c', '"a""b,c",""', '"""a"",b",,""""', "a,b", '""']
+    assert _eval(spark, lines, unquoted_text) == [",,,c", ",", ",,", "a,b", ""]
+
+
 def test_malformed_lines(spark):
     lines = ['"a","b"', '"a","b', '"a","say ""hi""",c', ",".join(['""'] * 126), ",".join(['""'] * 125), ",".join([""] * 126)]
     got = _eval(spark, lines, lambda c: is_malformed(c))

@@ -1,10 +1,13 @@
 """Archive streams over zip files landing in a folder, checked against the batch jobs."""
 
 import os
+import threading
 
+import pytest
 from builders import obs, station_file_text, zip_bytes
 
 from stratus.plans import archives
+from stratus.session import run_together
 from stratus.streaming import archives as archive_stream
 from stratus.streaming import listings as listing_stream
 from stratus.testing import spark_rows, unmatched
@@ -86,3 +89,16 @@ def test_new_listing_links_stream(spark, tmp_path):
         ).awaitTermination()
     got = {r.url.rsplit("/", 1)[1]: r.first_page_id for r in listing_stream.new_links(spark, out).collect()}
     assert got == {"a.csv": 1, "b.csv": 1, "c.csv": 2}
+
+
+def test_jobs_run_together_and_errors_are_raised(spark):
+    met, counts = threading.Barrier(2, timeout=30), []
+
+    def count():
+        met.wait()
+        counts.append(spark.range(5).count())
+
+    run_together(spark, count, count)
+    assert counts == [5, 5]
+    with pytest.raises(ZeroDivisionError):
+        run_together(spark, lambda: spark.range(5).count(), lambda: 1 / 0)
