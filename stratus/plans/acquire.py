@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from stratus.operators.runs import parameter_problem, selected_columns
 from stratus.sources import listings
-from stratus.sources.archives import packed_text, whole_texts, write_zip_archives
+from stratus.sources.archives import line_chunk, packed_text, set_aside, tasks_for_lines, whole_texts, write_zip_archives
 from stratus.sources.station_lines import served_files, year_folder
 from stratus.sources.tables import Tables
 
@@ -202,7 +202,7 @@ def write_run_archives(files: DataFrame, file_lines: DataFrame, root: str) -> Da
         .otherwise(F.concat(F.lit("copy-"), "k", F.lit("-"), "file_name")).alias("member"),
         "file_id",
     )
-    text = packed_text(lines_of(file_lines, members.select("file_id").distinct()), "file_id")
+    text = set_aside(packed_text(lines_of(file_lines, members.select("file_id").distinct()), "file_id"))
     return write_zip_archives(members.join(text, "file_id", "left"), root)
 
 
@@ -301,7 +301,8 @@ def pack_plan(station_files: DataFrame, file_lines: DataFrame, versions: DataFra
     sizes = (
         file_lines.join(files.select("file_id"), "file_id", "left_semi")
         # Copies of a line are told by its digest, so that no text is moved to count bytes.
-        .select("file_id", "line_no", F.octet_length("line").alias("length"), F.xxhash64("line")).distinct()
+        .select("file_id", line_chunk().alias("chunk"), "line_no", F.octet_length("line").alias("length"), F.xxhash64("line"))
+        .repartition(tasks_for_lines(file_lines), "file_id", "chunk").distinct()
         .groupBy("file_id").agg(F.sum(F.col("length") + 1).alias("n_bytes"))
     )
     if versions is not None:
@@ -349,7 +350,7 @@ def publish_packed(plan: DataFrame, file_lines: DataFrame, root: str) -> DataFra
         "member",
         F.concat(F.lit("lcd/"), F.col("year").cast("string"), F.lit("/"), "archive").alias("archive"),
     )
-    text = packed_text(lines_of(file_lines, plan.select("file_id")), "file_id")
+    text = set_aside(packed_text(lines_of(file_lines, plan.select("file_id")), "file_id"))
     manifest = os.path.join(root, "_published")
     write_zip_archives(members.join(text, "file_id", "left"), root).write.mode("overwrite").parquet(manifest)
     return plan.sparkSession.read.parquet(manifest)

@@ -51,6 +51,17 @@ def test_archives_are_written_from_compressed_parts(spark, tmp_path):
         assert z.read("long.csv").decode() == "".join(f"{line}\n" for _, _, line in LONG)
 
 
+def test_text_is_set_aside_before_archives_are_sorted(spark, tmp_path):
+    lines = spark.createDataFrame([*LONG, (2, 1, "short"), (3, 1, None)], FILE_LINES_SCHEMA)
+    parts = archives.set_aside(archives.packed_text(lines, "file_id"))
+    assert [f.name for f in parts.schema] == ["file_id", "part", "place", "at", "size"]
+    members = parts.withColumns({"archive": F.lit("a.zip"), "member": F.concat("file_id", F.lit(".csv"))})
+    archives.write_zip_archives(members, str(tmp_path)).collect()
+    with zipfile.ZipFile(tmp_path / "a.zip") as z:
+        got = {name: z.read(name).decode() for name in z.namelist()}
+    assert got == {"1.csv": "".join(f"{line}\n" for _, _, line in LONG), "2.csv": "short\n", "3.csv": ""}
+
+
 def test_sizes_are_counted_without_moving_text(spark):
     files = spark.createDataFrame([], STATION_FILES_SCHEMA)
     plan = acquire.pack_plan(files, spark.createDataFrame(LONG[:1], FILE_LINES_SCHEMA).repartition(1))
